@@ -11,6 +11,8 @@ pre-aggregates, and each user is cut into blocks of at most ``block`` items: a u
 items becomes ``s = ceil(d / block)`` salts and the pairs of every (left block, right block)
 combination meet in their own join key. No task ever pairs more than ``block x block`` items, even
 for a user who holds a third of all rows, and users below ``block`` items are not replicated.
+Pair rows are then summed per (item_a, item_b) with a map-side combine, so the hottest pairs
+(a viral item paired with everything) reduce before they are shuffled.
 """
 
 from __future__ import annotations
@@ -44,39 +46,47 @@ def item_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("item").agg(F.sum("c").alias("n"))
 
 
-def block_self_pairs(
-    per_user_item: DataFrame, payload: Sequence[str], block: int = DEFAULT_BLOCK
+def block_pairs(
+    left: DataFrame, right: DataFrame, payload: Sequence[str], block: int = DEFAULT_BLOCK
 ) -> DataFrame:
-    """All pairs ``item_a < item_b`` of each user's items, with ``payload`` columns of both sides.
+    """Pairs ``item_a < item_b`` of one user's ``left`` items with the same user's ``right`` items.
 
-    ``per_user_item`` has one row per (user, item). The result has columns ``user``, ``item_a``,
-    ``item_b`` and every payload column suffixed ``_a`` and ``_b``. See the module notes for the
-    blocking that bounds the work of any one task.
+    Both inputs have one row per (user, item) and the ``payload`` columns; the result has columns
+    ``user``, ``item_a`` (from ``left``), ``item_b`` (from ``right``) and the payload suffixed
+    ``_a`` and ``_b``. A user with ``dl`` left and ``dr`` right items is cut into
+    ``ceil(dl / block)`` x ``ceil(dr / block)`` blocks, each its own join key, so no task pairs
+    more than ``block x block`` items; users below ``block`` items are not replicated.
     """
-    degrees = per_user_item.groupBy("user").agg(F.count(F.lit(1)).alias("_d"))
-    rows = per_user_item.join(degrees, "user").withColumn(
-        "_s", F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block))).cast("int")
+    dl = left.groupBy("user").agg(F.count(F.lit(1)).alias("_dl"))
+    dr = right.groupBy("user").agg(F.count(F.lit(1)).alias("_dr"))
+    salts = dl.join(dr, "user").select(
+        "user",
+        F.greatest(F.lit(1), F.ceil(F.col("_dl") / F.lit(block))).cast("int").alias("_sl"),
+        F.greatest(F.lit(1), F.ceil(F.col("_dr") / F.lit(block))).cast("int").alias("_sr"),
     )
-    rows = rows.withColumn("_blk", F.pmod(F.xxhash64("item"), F.col("_s")).cast("int"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
-    left = rows.select(
+    lrows = left.join(salts, "user").select(
         "user",
-        F.col("_blk").alias("_la"),
-        every_block.alias("_rb"),
+        F.pmod(F.xxhash64("item"), F.col("_sl")).cast("int").alias("_la"),
+        F.explode(F.sequence(F.lit(0), F.col("_sr") - 1)).alias("_rb"),
         F.col("item").alias("item_a"),
         *[F.col(p).alias(f"{p}_a") for p in payload],
     )
-    right = rows.select(
+    rrows = right.join(salts, "user").select(
         "user",
-        every_block.alias("_la"),
-        F.col("_blk").alias("_rb"),
+        F.explode(F.sequence(F.lit(0), F.col("_sl") - 1)).alias("_la"),
+        F.pmod(F.xxhash64("item"), F.col("_sr")).cast("int").alias("_rb"),
         F.col("item").alias("item_b"),
         *[F.col(p).alias(f"{p}_b") for p in payload],
     )
-    joined = left.join(right, ["user", "_la", "_rb"]).where(F.col("item_a") < F.col("item_b"))
+    joined = lrows.join(rrows, ["user", "_la", "_rb"]).where(F.col("item_a") < F.col("item_b"))
     return joined.drop("_la", "_rb")
 
 
+def block_self_pairs(per_user_item: DataFrame, payload: Sequence[str], block: int = DEFAULT_BLOCK) -> DataFrame:
+    """All pairs ``item_a < item_b`` of each user's items (see :func:`block_pairs`)."""
+    return block_pairs(per_user_item, per_user_item, payload, block)
+
+
 def pair_supports(interactions: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """``item_a, item_b, support, n_a, n_b`` for every pair ``a < b`` with a common user.
 
