@@ -78,7 +78,9 @@ def block_pairs(
         F.col("item").alias("item_b"),
         *[F.col(p).alias(f"{p}_b") for p in payload],
     )
-    joined = lrows.join(rrows, ["user", "_la", "_rb"]).where(F.col("item_a") < F.col("item_b"))
+    # Many rows share a join key, so a hash table on either side would hold long chains; the
+    # sort-merge join streams them instead, and it never tries to broadcast a growing side.
+    joined = lrows.hint("merge").join(rrows, ["user", "_la", "_rb"]).where(F.col("item_a") < F.col("item_b"))
     return joined.drop("_la", "_rb")
 
 
@@ -269,9 +271,11 @@ def recommend_for_users(interactions: DataFrame, matrix: DataFrame, k: int) -> D
     """
     owned = interactions.select("user", "item").distinct()
     directed = both_directions(matrix, "item_a", "item_b", ["score"], "i", "j")
-    cand = owned.join(directed, owned["item"] == directed["i"]).select("user", F.col("j").alias("item"), "score")
-    fresh = cand.join(owned, ["user", "item"], "left_anti")
-    summed = fresh.groupBy("user", "item").agg(F.sum("score").alias("score"))
+    cand = owned.hint("merge").join(directed, owned["item"] == directed["i"]).select(
+        "user", F.col("j").alias("item"), "score"
+    )
+    # Sum first (combined map-side), then drop the user's own items from the far smaller sums.
+    summed = cand.groupBy("user", "item").agg(F.sum("score").alias("score")).join(owned, ["user", "item"], "left_anti")
     order = [F.col("score").desc(), F.col("item").asc()]
     return top_k_per_group(summed, ["user"], order, k).select("user", "rank", "item", "score")
 
