@@ -93,3 +93,5 @@ SELECT count(*) AS lines, count(*) FILTER (WHERE text = '') AS empty_lines, CAST
        CAST(sum(words_n) AS BIGINT) AS words, CAST(max(length(text)) AS INTEGER) AS longest_line
 FROM raw
 """
+
+STREAMING_WORD_COUNTS_SQL = WORD_COUNTS_NORMALIZED_SQL

@@ -298,3 +298,40 @@ SIMILAR_ITEMS_ALL_TOPK_SQL = (
     "SELECT item_b, item_a, score, support FROM m)) WHERE rank <= 10"
 )
 SIMILAR_ITEMS_ALL_TOPK_SQL = "WITH m AS (" + ITEM_BINARY_COSINE_SQL + ") " + SIMILAR_ITEMS_ALL_TOPK_SQL
+
+SIMILAR_ITEMS_FOR_ITEM_SQL = (
+    TITLE_CTE
+    + ", ids AS ("
+    + SIMILAR_ITEM_IDS_SQL
+    + ") SELECT ids.rank, ids.other, cur.title, ids.score, ids.support FROM ids LEFT JOIN cur ON cur.item_id = ids.other"
+)
+
+SIMILAR_ITEMS_CORATED_SQL = (
+    TITLE_CTE
+    + ", m AS ("
+    + CORATED_COSINE_WEIGHTED_SQL
+    + """), ids AS (
+SELECT CAST(row_number() OVER (ORDER BY score DESC, support DESC, other) AS INTEGER) AS rank, other, score, support
+FROM (SELECT CASE WHEN item_a = 50 THEN item_b ELSE item_a END AS other, score, support FROM m
+      WHERE (item_a = 50 OR item_b = 50) AND score > 0.9 AND support > 10)
+ORDER BY rank LIMIT 10)
+SELECT ids.rank, ids.other, cur.title, ids.score, ids.support FROM ids LEFT JOIN cur ON cur.item_id = ids.other"""
+)
+
+USER_RECOMMENDATIONS_TOPK_SQL = (
+    "WITH m AS ("
+    + ITEM_BINARY_COSINE_SQL
+    + """),
+d AS (SELECT item_a AS i, item_b AS j, score FROM m UNION ALL SELECT item_b, item_a, score FROM m),
+o AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+s AS (SELECT o.user_id, d.j AS item_id, sum(d.score) AS score FROM o JOIN d ON o.item_id = d.i GROUP BY 1, 2),
+f AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.user_id = s.user_id AND o.item_id = s.item_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM f)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM r WHERE rank <= 10
+"""
+)
+
+STREAMING_ITEM_POPULARITY_SQL = """
+SELECT item_id, count(*) AS n FROM (SELECT DISTINCT * FROM ratings WHERE item_id IS NOT NULL AND rating BETWEEN 1 AND 5)
+GROUP BY item_id
+"""

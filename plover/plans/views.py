@@ -306,3 +306,36 @@ o AS (SELECT src, sum(weight) AS w FROM e GROUP BY src)
 SELECT e.src, e.dst, e.weight, CAST(CAST(e.weight AS FLOAT) / CAST(o.w AS FLOAT) AS FLOAT) AS probability
 FROM e JOIN o ON e.src = o.src
 """
+
+_MOST_VIEWED = "(SELECT article_id FROM article_views WHERE article_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, article_id LIMIT 1)"
+
+SIMILAR_ARTICLE_IDS_SQL = (
+    "WITH m AS ("
+    + ARTICLE_BINARY_COSINE_SQL
+    + f"""), x AS {_MOST_VIEWED}
+SELECT CAST(row_number() OVER (ORDER BY score DESC, support DESC, other) AS INTEGER) AS rank, other, score, support
+FROM (SELECT CASE WHEN article_a = (SELECT article_id FROM x) THEN article_b ELSE article_a END AS other, score, support
+      FROM m WHERE (article_a = (SELECT article_id FROM x) OR article_b = (SELECT article_id FROM x))
+        AND score > 0.5 AND support > 5)
+ORDER BY rank LIMIT 10
+"""
+)
+
+SIMILAR_ARTICLES_TOPK_SQL = (
+    "WITH m AS ("
+    + ARTICLE_BINARY_COSINE_SQL
+    + """),
+d AS (SELECT article_a AS article_id, article_b AS other, score, support FROM m WHERE score > 0 AND support > 0
+      UNION ALL SELECT article_b, article_a, score, support FROM m WHERE score > 0 AND support > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY score DESC, support DESC, other) AS rank FROM d)
+SELECT r.article_id, CAST(r.rank AS INTEGER) AS rank, r.other, a.headline, r.score, r.support
+FROM r LEFT JOIN articles a ON a.article_id = r.other WHERE r.rank <= 10
+"""
+)
+
+STREAMING_ARTICLE_VIEWS_DEDUP_SQL = "SELECT DISTINCT * FROM article_views"
+
+STREAMING_HOURLY_ARTICLE_VIEWS_SQL = """
+SELECT article_id, date_trunc('hour', viewed_at) AS hour_start, count(*) AS views
+FROM article_views WHERE article_id IS NOT NULL GROUP BY 1, 2
+"""
