@@ -34,15 +34,18 @@ def dense_ids(
     first_seen: str,
     id_col: str = "idx",
     first_seen_col: str = "first_seen",
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Dense ids 0..n-1 for the distinct non-null ``key`` values in first-seen order.
 
     Keys are ordered by their least ``first_seen`` value, ties by key in binary order. The
     numbering avoids a single-task window over every key: keys are range-partitioned on the sort
     order, numbered within each partition, and each partition adds the total size of the
-    partitions before it (a table with one row per partition).
+    partitions before it (a table with one row per partition, broadcast because its size is the
+    partition count). ``buckets`` defaults to the session's shuffle partition count.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     firsts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(first_seen).alias(first_seen_col))
     ranged = firsts.repartitionByRange(buckets, F.col(first_seen_col), F.col(key)).withColumn(
         "_part", F.spark_partition_id()

@@ -1,7 +1,7 @@
 """Adjacency-list graphs: parsing, degrees, neighbourhoods, reachability and components.
 
 An adjacency line lists a node followed by its connections; a node may span several lines.
-Iterative algorithms (reachability, components, ranking) run one DataFrame job per round and cut
+Iterative algorithms (reachability, components) run one DataFrame job per round and cut
 the lineage with reliable checkpoints in the session's shared checkpoint folder, so a lost
 executor recomputes at most one round.
 """
@@ -108,39 +108,56 @@ def shortest_hops(links: DataFrame, start, max_rounds: int = 10_000) -> DataFram
     return reached.select(F.col("node").cast("bigint"), F.col("hops").cast("int"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
+    return df.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).where(F.col("a") != F.col("b")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    # Every neighbour larger than u is linked to the least member of u's closed neighbourhood.
+    adj = _both_ways(edges)
+    least = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return _canonical(adj.join(least, "u").where(F.col("v") > F.col("u")), "v", "m")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # u and its smaller neighbours are all linked to the least of them.
+    adj = _both_ways(edges).where(F.col("v") < F.col("u"))
+    least = adj.groupBy("u").agg(F.min("v").alias("m"))
+    leaves = adj.join(least, "u").select("v", "m").unionByName(least.select(F.col("u").alias("v"), "m"))
+    return _canonical(leaves, "v", "m")
+
+
 def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Smallest vertex id of each vertex's undirected component, and the component size.
 
-    Minimum-label propagation: every round each vertex takes the least label among itself and its
-    neighbours; only vertices whose label changed propagate in the next round, so late rounds touch
-    a shrinking frontier. The number of rounds is bounded by the largest component diameter.
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014) turn every component into a star around its smallest vertex in
+    O(log^2 n) rounds, independent of the diameter. Each round is a few joins and aggregations
+    over the edge list and is checkpointed. Vertices without links form components of size 1.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    und = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    changed = labels
-    for round_no in range(1, max_rounds + 1):
-        offers = (
-            changed.join(und, changed["node"] == und["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        improved = (
-            labels.join(offers, "node")
-            .where(F.col("offer") < F.col("label"))
-            .select("node", F.col("offer").alias("label"))
-            .checkpoint(eager=True)
-        )
-        if improved.isEmpty():
+    edges = _canonical(links, "src", "dst").checkpoint(eager=True)
+    for _ in range(max_rounds):
+        nxt = _small_star(_large_star(edges)).checkpoint(eager=True)
+        diff = nxt.withColumn("_new", F.lit(1)).join(edges.withColumn("_old", F.lit(1)), ["a", "b"], "full_outer")
+        unchanged = diff.where(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty()
+        edges = nxt
+        if unchanged:
             break
-        labels = (
-            labels.join(improved.withColumnRenamed("label", "_new"), "node", "left")
-            .select("node", F.coalesce("_new", "label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = improved
+    star = _both_ways(edges).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
+    labels = (
+        vertices.select("node")
+        .distinct()
+        .join(star.withColumnRenamed("u", "node"), "node", "left")
+        .select("node", F.coalesce("label", "node").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").cast("bigint"), F.col("label").cast("bigint").alias("component"), F.col("size").cast("bigint")

@@ -189,3 +189,17 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     text = _plan(df)
     assert "ReadSchema: struct<item_id:bigint,rating:int>" in text
     assert "GreaterThanOrEqual(rating,1), LessThanOrEqual(rating,5)]" in text
+
+
+def test_components_on_a_long_chain_and_isolated_vertices(spark):
+    # Made-up graph: a 300-vertex path, a separate triangle, a self-loop and a vertex without links.
+    from plover.operators.graph import connected_components
+
+    path = [(i, i + 1) for i in range(1, 300)]
+    rows = path + [(1000, 1001), (1001, 1002), (1002, 1000), (2000, 2000)]
+    links = spark.createDataFrame(rows, "src bigint, dst bigint")
+    vertices = spark.createDataFrame([(v,) for v in [*range(1, 301), 1000, 1001, 1002, 2000, 3000]], "node bigint")
+    got = {r.node: (r.component, r.size) for r in connected_components(vertices, links).collect()}
+    assert all(got[v] == (1, 300) for v in range(1, 301))
+    assert got[1000] == got[1001] == got[1002] == (1000, 3)
+    assert got[2000] == (2000, 1) and got[3000] == (3000, 1)
