@@ -112,6 +112,29 @@ def item_rolling_7day_ratings(spark: SparkSession, base: str) -> DataFrame:
     return daily.select("item_id", "day", "n_day", F.sum("n_day").over(w).cast("bigint").alias("n_7d"))
 
 
+def item_genre_popularity(spark: SparkSession, base: str) -> DataFrame:
+    """Valid ratings, distinct raters, rated items and mean rating per genre of the current titles.
+
+    Ratings are reduced to (item, user) first, so the join with the (catalog-sized) item-genre
+    table touches one row per rater and item, and each genre's distinct raters come from
+    (genre, user) pairs that Spark de-duplicates map-side.
+    """
+    valid = valid_rating_rows(_ratings(spark, base))
+    per_rater = valid.groupBy("item_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    genres = current_titles(read_table(spark, base, "titles")).select(
+        "item_id", F.explode(F.array_distinct("genres")).alias("genre")
+    )
+    tagged = per_rater.join(genres, "item_id")
+    return tagged.groupBy("genre").agg(
+        F.sum("n").alias("ratings"),
+        F.countDistinct("user_id").alias("raters"),
+        F.countDistinct("item_id").alias("items"),
+        (F.sum("s") / F.sum("n")).cast("double").alias("mean_rating"),
+    )
+
+
 # --------------------------------------------------------------------------------------------
 # Similarity
 
@@ -335,3 +358,12 @@ STREAMING_ITEM_POPULARITY_SQL = """
 SELECT item_id, count(*) AS n FROM (SELECT DISTINCT * FROM ratings WHERE item_id IS NOT NULL AND rating BETWEEN 1 AND 5)
 GROUP BY item_id
 """
+
+ITEM_GENRE_POPULARITY_SQL = """
+WITH g AS (SELECT item_id, unnest(list_distinct(l.genres)) AS genre
+           FROM (SELECT item_id, arg_max(struct_pack(genres), line_no) AS l FROM titles GROUP BY item_id)),
+v AS (SELECT * FROM ratings WHERE item_id IS NOT NULL AND rating BETWEEN 1 AND 5)
+SELECT g.genre, count(*) AS ratings, count(DISTINCT v.user_id) AS raters, count(DISTINCT v.item_id) AS items,
+       avg(v.rating) AS mean_rating
+FROM v JOIN g ON v.item_id = g.item_id GROUP BY g.genre
+"""
