@@ -203,3 +203,11 @@ def test_components_on_a_long_chain_and_isolated_vertices(spark):
     assert all(got[v] == (1, 300) for v in range(1, 301))
     assert got[1000] == got[1001] == got[1002] == (1000, 3)
     assert got[2000] == (2000, 1) and got[3000] == (3000, 1)
+
+
+def test_recommendations_are_the_same_with_and_without_the_broadcast(spark, sf0001):
+    inter = co.interactions_of(read_table(spark, sf0001, "ratings"), "user_id", "item_id")
+    matrix = co.binary_cosine(inter)
+    broadcast = co.recommend_for_users(inter, matrix, 5)
+    shuffled = co.recommend_for_users(inter, matrix, 5, broadcast_max_rows=0)
+    assert_same_rows(shuffled, broadcast.toPandas(), rel=1e-12)
