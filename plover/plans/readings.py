@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.operators import readings as ops
@@ -83,6 +83,27 @@ def weather_extremes_report(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(report)
 
 
+def station_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of days without a clean reading, per station and element, between its first and last.
+
+    Each (station, element) group holds at most one clean row per calendar day, so the window
+    that compares consecutive days is bounded by the length of the record, not by the data size.
+    """
+    days = _clean(spark, base).select("station", "element", "obs_date")
+    w = Window.partitionBy("station", "element").orderBy("obs_date")
+    prev = F.lag("obs_date").over(w)
+    gaps = days.select("station", "element", prev.alias("_prev"), F.col("obs_date").alias("_next")).where(
+        F.datediff("_next", "_prev") > 1
+    )
+    return gaps.select(
+        "station",
+        "element",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("_next", 1).alias("gap_end"),
+        (F.datediff("_next", "_prev") - 1).cast("int").alias("missing_days"),
+    )
+
+
 _CLEAN_CTE = """
 WITH c AS (
   SELECT DISTINCT station, strptime(obs_date, '%Y%m%d')::DATE AS obs_date, element, value AS value_raw,
@@ -151,3 +172,11 @@ SELECT station,
        arg_min(value, (-value_raw, obs_date)) FILTER (WHERE element = 'PRCP') AS wettest_mm
 FROM c WHERE element IN ('TMIN', 'TMAX', 'PRCP') GROUP BY station
 """
+
+STATION_COVERAGE_GAPS_SQL = _CLEAN_CTE + """,
+o AS (SELECT station, element, obs_date, lag(obs_date) OVER (PARTITION BY station, element ORDER BY obs_date) AS prev
+      FROM c)
+SELECT station, element, CAST(prev + 1 AS DATE) AS gap_start, CAST(obs_date - 1 AS DATE) AS gap_end,
+       CAST(obs_date - prev - 1 AS INTEGER) AS missing_days
+FROM o WHERE obs_date - prev > 1
+"""
