@@ -37,16 +37,24 @@ def group_links(links: DataFrame, work: WorkTables, name: str) -> DataFrame:
     return work.save(labels.unionAll(leaves), f"{name}-labels")
 
 
-def linked_groups(members: DataFrame, test: Callable[[DataFrame], DataFrame], work: WorkTables) -> DataFrame:
+def linked_groups(
+    members: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    test: Callable[[DataFrame, DataFrame], DataFrame],
+    work: WorkTables,
+) -> DataFrame:
     """``id, label`` of every id with a link, where ``members`` (``bucket, id``) holds the candidates.
 
-    ``test`` gets distinct pairs ``a < b`` and returns those that link, as ``a, b``. Ids that link with
-    nothing have no row.
+    ``describe`` gets the ids that share a bucket with another and returns what the test needs to know of
+    each, one row per ``id``. ``test`` gets distinct pairs ``a < b`` and those rows, and returns the pairs
+    that link. Ids that link with nothing have no row in the result.
     """
     # Buckets with a single id have no pairs; the smallest id of the others is their pivot.
     pivots = work.save(members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").select("bucket", "pivot"), "pivots")
     shared = work.save(members.join(pivots, "bucket").distinct(), "shared")
-    first = work.save(test(shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "pivot-links")
+    known = work.save(describe(work.save(shared.select("id").distinct(), "candidates")), "known")
+    with_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    first = work.save(test(with_pivot, known), "pivot-links")
     labels = group_links(first, work, "pivot")
 
     placed = shared.join(labels, "id", "left").select("bucket", "pivot", "id", F.coalesce("label", "id").alias("label"))
@@ -62,5 +70,5 @@ def linked_groups(members: DataFrame, test: Callable[[DataFrame], DataFrame], wo
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
-    more = work.save(test(left), "other-links")
+    more = work.save(test(left, known), "other-links")
     return labels if more.isEmpty() else group_links(first.unionAll(more), work, "all")

@@ -11,6 +11,7 @@ share hardly ever make candidates. They differ in how they order shingles that a
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from plover.llm.linking import linked_groups
 # Shingle counts are kept by hash bucket: 1 MB to broadcast, whatever the corpus size.
 COUNT_BUCKETS = 1 << 18
 CANDIDATE_BUCKETS = 1 << 23
+# Token orders besides the first, whose prefixes make the candidates.
+OTHER_ORDERS = (1, 2)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -131,22 +134,15 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
             keys.append(set_id(tokens))
         yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], names=["doc_id", "n_shingles", "id"])
 
-    def prefixes(order: int):
-        def make(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            seen, keys, sizes, lists = set(), [], [], []
-            for tokens in sets:
-                key = set_id(tokens)
-                if len(tokens) and key not in seen:  # copies add nothing
-                    seen.add(key)
-                    keys.append(key)
-                    sizes.append(len(tokens))
-                    lists.append(prefix(tokens, rank(tokens, order), percent))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), _long_lists(lists)], names=["id", "n", "tokens"])
-
-        return _sets(documents, shape, make, "id long, n long, tokens array<long>")
+    def prefixes(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        lists = {}
+        for tokens in sets:
+            if len(tokens) and (key := set_id(tokens)) not in lists:  # copies add nothing
+                lists[key] = prefix(tokens, rank(tokens, 0), percent)
+        yield pa.RecordBatch.from_arrays([pa.array(list(lists), pa.int64()), _long_lists(list(lists.values()))], names=["id", "tokens"])
 
-    def whole_sets(wanted: DataFrame, order: int | None) -> DataFrame:
-        """Sets (or their prefixes under one order) of the wanted ids, one row each.
+    def describe_candidates(wanted: DataFrame) -> DataFrame:
+        """Whole sets of the wanted ids and their prefixes under the other orders.
 
         A bitmap of fixed size tells tasks which documents may be wanted; the join that follows is exact.
         """
@@ -156,38 +152,40 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
         bits = spark.sparkContext.broadcast(np.packbits(marks))
 
         def make(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            keys, sizes, lists = [], [], []
+            found = {}
             for tokens in sets:
                 key = set_id(tokens)
                 at = key % CANDIDATE_BUCKETS
-                if len(tokens) and bits.value[at >> 3] >> (7 - (at & 7)) & 1:
-                    keys.append(key)
-                    sizes.append(len(tokens))
-                    lists.append(tokens if order is None else prefix(tokens, rank(tokens, order), percent))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), _long_lists(lists)], names=["id", "n", "tokens"])
-
-        return _sets(documents, shape, make, "id long, n long, tokens array<long>").dropDuplicates(["id"])
-
-    def both(pairs: DataFrame, order: int | None) -> DataFrame:
-        left = whole_sets(pairs.select(F.col("a").alias("id")), order).toDF("a", "n_a", "tokens_a")
-        right = whole_sets(pairs.select(F.col("b").alias("id")), order).toDF("b", "n_b", "tokens_b")
-        return pairs.join(left, "a").join(right, "b")
-
-    rounds = iter(range(10))
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        step = next(rounds)
-        pairs = work.save(pairs, f"pairs-{step}")
-        near = both(pairs, 1).where(
-            (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & F.arrays_overlap("tokens_a", "tokens_b")
-        )
-        near = work.save(near.select("a", "b"), f"filtered-{step}")
+                if len(tokens) and key not in found and bits.value[at >> 3] >> (7 - (at & 7)) & 1:
+                    found[key] = tokens
+            firsts = [[prefix(t, rank(t, order), percent) for t in found.values()] for order in OTHER_ORDERS]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.int64()), pa.array(list(map(len, found.values())), pa.int64()), *map(_long_lists, firsts), _long_lists(list(found.values()))],
+                names=["id", "n", *first_columns, "tokens"],
+            )
+
+        lists = ", ".join(f"{c} array<long>" for c in [*first_columns, "tokens"])
+        return _sets(documents, shape, make, f"id long, n long, {lists}").join(wanted, "id").dropDuplicates(["id"])
+
+    first_columns = [f"first_{order}" for order in OTHER_ORDERS]
+
+    def similar(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        def both(pairs: DataFrame, columns: list[str]) -> DataFrame:
+            for side in ("a", "b"):
+                pairs = pairs.join(known.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+            return pairs
+
+        near = both(pairs, ["n", *first_columns]).where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        for c in first_columns:
+            near = near.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
+        near = work.save(near.select("a", "b", "n_a", "n_b"), f"filtered-{next(rounds)}")
         shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        return both(near, None).where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+        return both(near, ["tokens"]).where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
+    rounds = itertools.count()
     rows = work.save(_sets(documents, shape, describe, "doc_id long, n_shingles long, id long"), "documents")
-    members = prefixes(0).select(F.explode("tokens").alias("bucket"), "id")
-    labels = linked_groups(members, similar, work)
+    members = _sets(documents, shape, prefixes, "id long, tokens array<long>").select(F.explode("tokens").alias("bucket"), "id")
+    labels = linked_groups(members, describe_candidates, similar, work)
     # Copies share their set's id, and a document with several rows joins the groups of all of them.
     labelled = work.save(rows.join(labels, "id", "left").select("doc_id", "n_shingles", F.coalesce("label", "id").alias("label")), "labelled")
     least = work.save(labelled.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
