@@ -196,6 +196,18 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
     )
 
 
+def one_per_group(documents: DataFrame, shape: Shingling = Shingling()) -> DataFrame:
+    """``documents`` with one row for each group of similar texts: that of the smallest ``doc_id``.
+
+    Of rows that share an id one stays. Rows without an id can't stand for a group; they all stay, as do
+    texts without words.
+    """
+    groups = jaccard_groups(documents.select("doc_id", "text"), shape)
+    kept = groups.where("doc_id = component_id").select("doc_id")
+    chosen = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return chosen.unionByName(documents.where("doc_id is null"))
+
+
 def document_shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their distinct four-word shingles."""
     return jaccard_groups(read_columns(spark, folder, "documents", ["doc_id", "text"]), Shingling(words=4, percent=85))
