@@ -12,14 +12,16 @@ share hardly ever make candidates. They differ in how they order shingles that a
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from plover.llm.common import WorkTables, read_columns
 from plover.llm.linking import linked_groups
@@ -27,8 +29,10 @@ from plover.llm.linking import linked_groups
 # Shingle counts are kept by hash bucket: 1 MB to broadcast, whatever the corpus size.
 COUNT_BUCKETS = 1 << 18
 CANDIDATE_BUCKETS = 1 << 23
-# Token orders besides the first, whose prefixes make the candidates.
-OTHER_ORDERS = (1, 2)
+# The token order that pairs found by the first one must pass too.
+OTHER_ORDER = 1
+# Two sets can't share more tokens than both have in each of so many hash cells.
+SPREAD = 512
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -92,13 +96,21 @@ def _long_lists(lists: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
+@F.pandas_udf(LongType())
+def most_shared(spread_a: pd.Series, spread_b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+    """The most tokens that two sets can share, from how both spread over hash cells (a full cell is open-ended)."""
+    cells = [np.frombuffer(b"".join(s), np.uint8).reshape(len(s), SPREAD) for s in (spread_a, spread_b)]
+    low = np.minimum(*cells)
+    bound = np.where((low == 255).any(axis=1), np.iinfo(np.int64).max, low.sum(axis=1, dtype=np.int64))
+    return pd.Series(np.minimum(bound, np.minimum(n_a, n_b)))
+
+
 def commonness(documents: DataFrame, shape: Shingling) -> np.ndarray:
     """For every hash bucket a level from 0 (no more shingles than usual) upwards, over all documents."""
 
     def count(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_BUCKETS, np.int64)
-        for tokens in sets:
-            np.add.at(total, (tokens % np.uint64(COUNT_BUCKETS)).astype(np.int64), 1)
+        tokens = np.concatenate([np.empty(0, np.uint64), *sets])
+        total = np.bincount((tokens % np.uint64(COUNT_BUCKETS)).astype(np.int64), minlength=COUNT_BUCKETS)
         hit = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(hit.astype(np.int32)), pa.array(total[hit])], names=["bucket", "n"])
 
@@ -115,8 +127,8 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
 
     Documents link when ``100 * shared >= percent * all`` of their distinct shingles; the component is
     the smallest ``doc_id`` that links lead to. Texts without words link with nothing. Rows that share a
-    ``doc_id`` are one document. A null ``doc_id`` is never a component; if it has no other partner, its
-    component is null.
+    ``doc_id`` are one document. A row without an id only joins its exact copies; if none of them has an
+    id, its component is null.
     """
     spark = documents.sparkSession
     work = WorkTables(spark, "shingle-join")
@@ -127,72 +139,80 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
         level = levels.value[(tokens % np.uint64(COUNT_BUCKETS)).astype(np.int64)].astype(np.uint64)
         return (level << np.uint64(58)) | (mixed(tokens, order) >> np.uint64(6))
 
-    def describe(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        sizes, keys = [], []
+    def first_tokens(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sizes, keys, lists = [], [], []
         for tokens in sets:
             sizes.append(len(tokens))
             keys.append(set_id(tokens))
-        yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], names=["doc_id", "n_shingles", "id"])
+            lists.append(prefix(tokens, rank(tokens, 0), percent))
+        yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), _long_lists(lists)], names=["doc_id", "n_shingles", "set_id", "first"])
 
-    def prefixes(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        lists = {}
-        for tokens in sets:
-            if len(tokens) and (key := set_id(tokens)) not in lists:  # copies add nothing
-                lists[key] = prefix(tokens, rank(tokens, 0), percent)
-        yield pa.RecordBatch.from_arrays([pa.array(list(lists), pa.int64()), _long_lists(list(lists.values()))], names=["id", "tokens"])
+    rows = work.save(_sets(documents, shape, first_tokens, "doc_id long, n_shingles long, set_id long, first array<long>"), "documents")
+    # Of equal sets only the one with the smallest document id looks for partners.
+    filled = rows.where("n_shingles > 0")
+    copies = work.save(filled.groupBy("set_id").agg(F.min("doc_id").alias("id")), "copies")
+    sources = filled.join(copies.where("id is not null"), "set_id").where("doc_id = id")
+    members = sources.select(F.explode("first").alias("bucket"), "id")
 
-    def describe_candidates(wanted: DataFrame) -> DataFrame:
-        """Whole sets of the wanted ids and their prefixes under the other orders.
+    def of_wanted(wanted: DataFrame, columns: str, make: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+        """``id`` and what ``make`` finds out about the sets of the wanted documents.
 
-        A bitmap of fixed size tells tasks which documents may be wanted; the join that follows is exact.
+        A bitmap of fixed size tells tasks which documents may be wanted; others that it lets through do no harm.
         """
         hits = wanted.select(F.pmod("id", F.lit(CANDIDATE_BUCKETS)).cast("int").alias("hit")).distinct().toPandas()["hit"]
         marks = np.zeros(CANDIDATE_BUCKETS, bool)
         marks[hits.to_numpy(np.int64)] = True
         bits = spark.sparkContext.broadcast(np.packbits(marks))
+        names = ["id", *[c.split()[0] for c in columns.split(", ")]]
 
-        def make(ids: pa.Array, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            found = {}
-            for tokens in sets:
-                key = set_id(tokens)
-                at = key % CANDIDATE_BUCKETS
-                if len(tokens) and key not in found and bits.value[at >> 3] >> (7 - (at & 7)) & 1:
-                    found[key] = tokens
-            firsts = [[prefix(t, rank(t, order), percent) for t in found.values()] for order in OTHER_ORDERS]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), pa.array(list(map(len, found.values())), pa.int64()), *map(_long_lists, firsts), _long_lists(list(found.values()))],
-                names=["id", "n", *first_columns, "tokens"],
-            )
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column("doc_id").to_numpy() % CANDIDATE_BUCKETS
+                few = batch.filter(pa.array((bits.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)))
+                sets = [shingle_set(t.as_py(), shape.words) for t in few.column("text")]
+                yield pa.RecordBatch.from_arrays([few.column("doc_id"), *make(sets)], names=names)
 
-        lists = ", ".join(f"{c} array<long>" for c in [*first_columns, "tokens"])
-        return _sets(documents, shape, make, f"id long, n long, {lists}").join(wanted, "id").dropDuplicates(["id"])
+        ids = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+        return ids.mapInArrow(run, f"id long, {columns}")
 
-    first_columns = [f"first_{order}" for order in OTHER_ORDERS]
+    def describe(wanted: DataFrame) -> DataFrame:
+        """Of every candidate its size, its prefix under the other order, and how its tokens spread over cells."""
+
+        def make(sets: list[np.ndarray]) -> list[pa.Array]:
+            first = [(prefix(t, rank(t, OTHER_ORDER), percent) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in sets]
+            spread = [np.minimum(255, np.bincount((t >> np.uint64(20)).astype(np.int64) % SPREAD, minlength=SPREAD)) for t in sets]
+            return [pa.array(list(map(len, sets)), pa.int64()), pa.array(first, pa.list_(pa.int32())), pa.array([x.astype(np.uint8).tobytes() for x in spread], pa.binary())]
+
+        return of_wanted(wanted, "n long, first array<int>, spread binary", make).where("n > 0")
 
     def similar(pairs: DataFrame, known: DataFrame) -> DataFrame:
-        def both(pairs: DataFrame, columns: list[str]) -> DataFrame:
+        """Pairs that pass the filters, cheap ones first, and then the comparison of whole sets."""
+        step = next(rounds)
+
+        def both(pairs: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
             for side in ("a", "b"):
                 pairs = pairs.join(known.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
             return pairs
 
-        near = both(pairs, ["n", *first_columns]).where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        for c in first_columns:
-            near = near.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
-        near = work.save(near.select("a", "b", "n_a", "n_b"), f"filtered-{next(rounds)}")
+        sized = both(pairs, known, ["n"]).where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        sized = work.save(sized.select("a", "b").distinct(), f"sized-{step}")
+        near = both(sized, known, ["n", "first", "spread"]).where(F.arrays_overlap("first_a", "first_b"))
+        most = most_shared("spread_a", "spread_b", "n_a", "n_b")
+        near = work.save(near.where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").distinct(), f"near-{step}")
+        needed = work.save(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"needed-{step}")
+        sets = of_wanted(needed, "n long, tokens array<long>", lambda sets: [pa.array(list(map(len, sets)), pa.int64()), _long_lists(sets)])
+        sets = work.save(sets, f"sets-{step}")
         shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        return both(near, ["tokens"]).where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+        return both(near, sets, ["n", "tokens"]).where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
     rounds = itertools.count()
-    rows = work.save(_sets(documents, shape, describe, "doc_id long, n_shingles long, id long"), "documents")
-    members = _sets(documents, shape, prefixes, "id long, tokens array<long>").select(F.explode("tokens").alias("bucket"), "id")
-    labels = linked_groups(members, describe_candidates, similar, work)
-    # Copies share their set's id, and a document with several rows joins the groups of all of them.
-    labelled = work.save(rows.join(labels, "id", "left").select("doc_id", "n_shingles", F.coalesce("label", "id").alias("label")), "labelled")
-    least = work.save(labelled.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
+    labels = linked_groups(members, describe, similar, work)
+    placed = copies.join(labels, "id", "left").select("set_id", F.coalesce("label", "id").alias("component"))
+    # A document with several rows may lead from one group to another; all rows take the smallest.
     return (
-        labelled.withColumn("label", F.when(F.col("n_shingles") > 0, F.col("label")))
-        .join(least, "label", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        rows.select("doc_id", "n_shingles", "set_id")
+        .join(work.save(placed, "components"), "set_id", "left")
+        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
     )
 
 
