@@ -50,9 +50,10 @@ class WorkTables:
         self.path = f"{checkpoint_dir(spark).rstrip('/')}/plover-work/{job}-{uuid.uuid4().hex}"
         self._made: set[str] = set()
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+        """Write ``df`` and return the written table. ``zstd`` saves disk, but readers hold more memory."""
         folder = f"{self.path}/{name}"
-        df.write.option("compression", "zstd").parquet(folder)
+        df.write.option("compression", compression).parquet(folder)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(folder)
 

@@ -91,6 +91,7 @@ def token_counts(documents: DataFrame, model: bytes) -> DataFrame:
             "row", F.monotonically_increasing_id()
         ),
         "frequencies",
+        compression="zstd",
     )
 
     @F.pandas_udf("int")
