@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.llm.common import WorkTables
@@ -39,35 +39,38 @@ def group_links(links: DataFrame, work: WorkTables, name: str) -> DataFrame:
 
 def linked_groups(
     members: DataFrame,
+    may_link: Callable[[Column, Column], Column],
     describe: Callable[[DataFrame], DataFrame],
     test: Callable[[DataFrame, DataFrame], DataFrame],
     work: WorkTables,
 ) -> DataFrame:
-    """``id, label`` of every id with a link, where ``members`` (``bucket, id``) holds the candidates.
+    """``id, label`` of every id with a link, where ``members`` (``bucket, id, trait``) holds the candidates.
 
+    ``may_link`` compares the traits of two ids right where they meet, so that hopeless pairs go no further.
     ``describe`` gets the ids that share a bucket with another and returns what the test needs to know of
     each, one row per ``id``. ``test`` gets distinct pairs ``a < b`` and those rows, and returns the pairs
     that link. Ids that link with nothing have no row in the result.
     """
     # Buckets with a single id have no pairs; the smallest id of the others is their pivot.
-    pivots = work.save(members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").select("bucket", "pivot"), "pivots")
-    shared = work.save(members.join(pivots, "bucket").distinct(), "shared")
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "trait")).alias("pivot"), F.max("id").alias("last")).where("pivot.id != last")
+    shared = work.save(members.join(work.save(pivots.select("bucket", "pivot"), "pivots"), "bucket").distinct(), "shared")
     known = work.save(describe(work.save(shared.select("id").distinct(), "candidates")), "known")
-    with_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    first = work.save(test(with_pivot, known), "pivot-links")
+    with_pivot = shared.where((F.col("id") != F.col("pivot.id")) & may_link(F.col("pivot.trait"), F.col("trait")))
+    first = work.save(test(with_pivot.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct(), known), "pivot-links")
     labels = group_links(first, work, "pivot")
 
-    placed = shared.join(labels, "id", "left").select("bucket", "pivot", "id", F.coalesce("label", "id").alias("label"))
-    heads = shared.select("pivot").distinct().join(labels.withColumnRenamed("id", "pivot"), "pivot", "left").select("pivot", F.coalesce("label", "pivot").alias("main"))
-    placed = work.save(placed.join(work.save(heads, "heads"), "pivot"), "placed")
+    placed = shared.select("bucket", "id", "trait", F.col("pivot.id").alias("pivot")).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    heads = shared.select(F.col("pivot.id").alias("pivot")).distinct().join(labels.withColumnRenamed("id", "pivot"), "pivot", "left")
+    placed = work.save(placed.join(work.save(heads.select("pivot", F.coalesce("label", "pivot").alias("main")), "heads"), "pivot"), "placed")
     # A pair in different groups has at least one row outside the pivot's group. Pairs with the pivot
     # itself are done.
-    outside = placed.where("label != main").select("bucket", F.col("id").alias("x"), F.col("label").alias("x_label"))
-    others = placed.where("id != pivot").select("bucket", F.col("id").alias("y"), F.col("label").alias("y_label"), (F.col("label") == F.col("main")).alias("y_main"))
+    outside = placed.where("label != main").select("bucket", F.struct("id", "label", "trait").alias("x"))
+    others = placed.where("id != pivot").select("bucket", F.struct("id", "label", "trait").alias("y"), (F.col("label") == F.col("main")).alias("in_main"))
+    apart = (F.col("x.label") != F.col("y.label")) & (F.col("in_main") | (F.col("x.id") < F.col("y.id")))
     left = (
         outside.join(others, "bucket")
-        .where((F.col("x_label") != F.col("y_label")) & (F.col("y_main") | (F.col("x") < F.col("y"))))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .where(apart & may_link(F.col("x.trait"), F.col("y.trait")))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
     more = work.save(test(left, known), "other-links")

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -152,7 +152,7 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
     filled = rows.where("n_shingles > 0")
     copies = work.save(filled.groupBy("set_id").agg(F.min("doc_id").alias("id")), "copies")
     sources = filled.join(copies.where("id is not null"), "set_id").where("doc_id = id")
-    members = sources.select(F.explode("first").alias("bucket"), "id")
+    members = sources.select(F.explode("first").alias("bucket"), "id", F.col("n_shingles").cast("int").alias("trait"))
 
     def of_wanted(wanted: DataFrame, columns: str, make: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
         """``id`` and what ``make`` finds out about the sets of the wanted documents.
@@ -186,7 +186,7 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
         return of_wanted(wanted, "n long, first array<int>, spread binary", make).where("n > 0")
 
     def similar(pairs: DataFrame, known: DataFrame) -> DataFrame:
-        """Pairs that pass the filters, cheap ones first, and then the comparison of whole sets."""
+        """Pairs that pass the other order and the bound on shared tokens, and then the comparison of whole sets."""
         step = next(rounds)
 
         def both(pairs: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
@@ -194,9 +194,7 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
                 pairs = pairs.join(known.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
             return pairs
 
-        sized = both(pairs, known, ["n"]).where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        sized = work.save(sized.select("a", "b").distinct(), f"sized-{step}")
-        near = both(sized, known, ["n", "first", "spread"]).where(F.arrays_overlap("first_a", "first_b"))
+        near = both(pairs, known, ["n", "first", "spread"]).where(F.arrays_overlap("first_a", "first_b"))
         most = most_shared("spread_a", "spread_b", "n_a", "n_b")
         near = work.save(near.where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").distinct(), f"near-{step}")
         needed = work.save(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"needed-{step}")
@@ -205,8 +203,11 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
         shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
         return both(near, sets, ["n", "tokens"]).where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
+    def of_like_size(n: Column, m: Column) -> Column:
+        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
     rounds = itertools.count()
-    labels = linked_groups(members, describe, similar, work)
+    labels = linked_groups(members, of_like_size, describe, similar, work)
     placed = copies.join(labels, "id", "left").select("set_id", F.coalesce("label", "id").alias("component"))
     # A document with several rows may lead from one group to another; all rows take the smallest.
     return (
