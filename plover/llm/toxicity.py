@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from plover.llm.common import held_out, read_columns
+from plover.llm.common import WorkTables, held_out, read_columns
 from plover.llm.labelled import training_sample
 
 # Labelled documents per class that the model learns from, terms it keeps, and numbers per term vector.
@@ -78,17 +78,22 @@ class FactorizationMachine:
         return out
 
 
-def telling_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms with the largest chi-square between holding the term and being toxic, rare ones left out."""
-    terms, of = np.unique(np.concatenate(documents), return_inverse=True)
-    label = np.repeat(toxic, [len(d) for d in documents])
-    both, seen = np.bincount(of, label, len(terms)), np.bincount(of, minlength=len(terms))
-    n, positive = len(toxic), toxic.sum()
-    gap = both * (n - positive - seen + both) - (positive - both) * (seen - both)
-    spread = gap.astype(np.float64) ** 2 / (seen * np.maximum(1.0, n - seen))
-    spread[seen < min(4, max(2, n // 1_000))] = -1
-    best = np.argsort(-spread, kind="stable")[:KEPT_TERMS]
-    return terms[best[spread[best] > 0]]
+def telling_terms(sample: DataFrame) -> list[int]:
+    """The terms with the largest chi-square between holding the term and being toxic, rare ones left out.
+
+    ``sample`` holds ``terms, label`` of each document.
+    """
+    n, positive = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    counts = sample.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(F.count(F.lit(1)).alias("seen"), F.sum("label").alias("both"))
+    gap = (F.col("both") * n - F.col("seen") * positive).cast("double")
+    best = (
+        counts.where(F.col("seen").between(min(4, max(2, n // 1_000)), n - 1))
+        .withColumn("spread", gap * gap / (F.col("seen") * (n - F.col("seen"))))
+        .where("spread > 0")
+        .orderBy(F.desc("spread"), "term")
+        .limit(KEPT_TERMS)
+    )
+    return [row.term for row in best.select("term").collect()]
 
 
 def fit_machine(documents: list[np.ndarray], toxic: np.ndarray, toxic_share: float, seed: int = 7) -> FactorizationMachine:
@@ -100,8 +105,8 @@ def fit_machine(documents: list[np.ndarray], toxic: np.ndarray, toxic_share: flo
     if len(documents) == 0 or toxic.min() == toxic.max():
         share = min(max(toxic_share, 1e-3), 1 - 1e-3)
         return FactorizationMachine({}, float(np.log(share / (1 - share))), np.zeros((0, 1 + FACTORS)))
-    kept = np.sort(telling_terms(documents, toxic))
-    lists = [np.searchsorted(kept, d[np.isin(d, kept)]) for d in documents]
+    kept = np.unique(np.concatenate(documents))
+    lists = [np.searchsorted(kept, d) for d in documents]
     cells = np.concatenate(lists).astype(np.int64)
     of = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     weigh = np.where(toxic == 1, toxic_share / toxic.sum(), (1 - toxic_share) / (1 - toxic).sum())
@@ -133,7 +138,9 @@ def terms_column(texts: pd.Series) -> pd.Series:
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Fit the machine on a bounded sample of ``labels`` (``doc_id, toxic``)."""
     sample, sizes = training_sample(documents, labels, "toxic", TRAINING_DOCUMENTS)
-    rows = sample.select(terms_column("text").alias("terms"), "label").toPandas()
+    sample = WorkTables(documents.sparkSession, "toxicity").save(sample.select(terms_column("text").alias("terms"), "label"), "sample")
+    kept = F.array(*[F.lit(t).cast("long") for t in telling_terms(sample)]).cast("array<bigint>")
+    rows = sample.select(F.array_intersect("terms", kept).alias("terms"), "label").toPandas()
     lists = [np.asarray(t, dtype=np.int64) for t in rows["terms"]]
     return fit_machine(lists, rows["label"].to_numpy(dtype=np.int64), sizes.get(1, 0) / max(1, sum(sizes.values())))
 
