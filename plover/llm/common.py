@@ -63,3 +63,8 @@ class WorkTables:
             jvm = self.spark.sparkContext._jvm
             target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
             target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+    def drop_all_but(self, *names: str) -> None:
+        """Drop every table of this object that the job's result doesn't read."""
+        for name in self._made - set(names):
+            self.drop(name)

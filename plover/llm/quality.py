@@ -129,7 +129,7 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> Ranking:
     """Fit the ranking on a bounded sample of ``labels`` (``doc_id, quality``)."""
     sample, sizes = training_sample(documents, labels, "quality", TRAINING_DOCUMENTS)
     rows = sample.select(text_features_column("text").alias("x"), "label").toPandas()
-    features = np.array(rows["x"].tolist(), dtype=np.float64).reshape(len(rows), -1)
+    features = np.array(rows["x"].tolist(), dtype=np.float64).reshape(len(rows), len(text_features("")))
     return fit_ranking(features, rows["label"].to_numpy() == 1, sizes.get(0, 0) / max(1, sum(sizes.values())))
 
 

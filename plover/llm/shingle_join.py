@@ -208,11 +208,12 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
 
     rounds = itertools.count()
     labels = linked_groups(members, of_like_size, describe, similar, work)
-    placed = copies.join(labels, "id", "left").select("set_id", F.coalesce("label", "id").alias("component"))
+    placed = work.save(copies.join(labels, "id", "left").select("set_id", F.coalesce("label", "id").alias("component")), "components")
+    work.drop_all_but("documents", "components")
     # A document with several rows may lead from one group to another; all rows take the smallest.
     return (
         rows.select("doc_id", "n_shingles", "set_id")
-        .join(work.save(placed, "components"), "set_id", "left")
+        .join(placed, "set_id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
     )
 
