@@ -28,8 +28,8 @@ from plover.llm.common import read_columns, tokenizer_file
 
 MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 3
-# Pre-tokens whose paths a task remembers (some 100 MB).
-CACHED_PRETOKENS = 150_000
+# Pre-tokens whose paths a task remembers (some 200 MB).
+CACHED_PRETOKENS = 300_000
 
 Path = tuple[float, tuple[int, ...]]
 
