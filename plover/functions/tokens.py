@@ -27,7 +27,10 @@ def _empty() -> Column:
 
 def split_dropping_trailing(text: Column, pattern: str) -> Column:
     """Split ``text`` on the regex ``pattern`` with the trailing-empty-token rules above."""
-    stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
+    # The run of delimiters at the end is only tried from its first character, so that long runs inside a
+    # line take linear time.
+    delimiter = pattern.removesuffix("+")
+    stripped = F.regexp_replace(text, f"(?<!{delimiter}){delimiter}++\\z", "")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(text == "", F.array(F.lit("")))
@@ -48,7 +51,7 @@ def word_tokens(text: Column) -> Column:
 
 def whitespace_tokens(text: Column) -> Column:
     """Maximal runs of non-white-space characters; leading and trailing white space add nothing."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+\z", "")
+    trimmed = F.regexp_replace(text, r"^\s+|(?<!\s)\s++\z", "")
     return F.when(trimmed == "", _empty()).otherwise(F.split(trimmed, WHITESPACE_RUN))
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plover.session import ensure_checkpoint_dir
+
 
 def latest_by_key(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """One row per ``key`` carrying ``columns`` from the row with the greatest ``order``.
@@ -50,6 +52,9 @@ def dense_ids(
     ranged = firsts.repartitionByRange(buckets, F.col(first_seen_col), F.col(key)).withColumn(
         "_part", F.spark_partition_id()
     )
+    # Range borders come from a sample. Stored once, numbers and offsets always see the same ranges.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_part").orderBy(F.col(first_seen_col), F.col(key))) - 1,

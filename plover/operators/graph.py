@@ -105,6 +105,8 @@ def shortest_hops(links: DataFrame, start, max_rounds: int = 10_000) -> DataFram
             break
         reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hops))), hops)
         frontier = nxt
+    else:
+        raise RuntimeError(f"nodes more than {max_rounds} hops away are left")
     return reached.select(F.col("node").cast("bigint"), F.col("hops").cast("int"))
 
 
@@ -151,6 +153,8 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
         edges = nxt
         if unchanged:
             break
+    else:
+        raise RuntimeError(f"components aren't complete after {max_rounds} rounds")
     star = _both_ways(edges).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
     labels = (
         vertices.select("node")

@@ -83,7 +83,7 @@ def user_activity_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def items_never_rated(spark: SparkSession, base: str) -> DataFrame:
     """Catalog items without any valid rating, with their current titles."""
-    rated = valid_rating_rows(_ratings(spark, base)).select("item_id")
+    rated = valid_rating_rows(_ratings(spark, base)).select("item_id").distinct()
     return _title_names(spark, base).join(rated, "item_id", "left_anti")
 
 

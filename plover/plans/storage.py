@@ -58,22 +58,16 @@ def dataset_folder(spark: SparkSession, base: str) -> str:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, files_per_partition: int = 1) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned by ``partition_by``.
 
-    For a partitioned table the rows are first shuffled by the partition columns, so every
-    partition folder is written by ``files_per_partition`` tasks instead of by every task: a table
-    partitioned by day gets one file per day, not one per day and task. Raise
-    ``files_per_partition`` when single partitions are large; files are also capped at
+    The rows of a partitioned table are first rebalanced by its partition columns: small partitions are
+    written by one task each, and large ones are split among several. Files are also capped at
     ``MAX_RECORDS_PER_FILE`` rows.
     """
-    writer_df = df
     if partition_by:
-        keys = [F.col(c) for c in partition_by]
-        if files_per_partition > 1:
-            keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition)))
-        writer_df = df.repartition(*keys)
-    writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from plover.functions.tokens import word_tokens
 from plover.operators import cooccurrence as co
 from plover.operators import graph as gops
 from plover.operators import readings as rops
@@ -179,3 +180,9 @@ def test_word_count_tokenisers(spark):
     assert norm == {"": 2, "THE": 2, "CAT": 1, "HAT": 1, "YOU": 1, "DON": 1, "T": 1, "CAF": 1, "X_1": 1}
     filtered = [(r.word, r.n) for r in filtered_word_counts(lines).collect()]
     assert filtered == [("CAF", 1), ("CAT", 1), ("DON", 1), ("HAT", 1), ("T", 1), ("X_1", 1), ("", 2)]
+
+
+def test_long_delimiter_runs_inside_a_line_take_linear_time(spark):
+    line = "one" + "-" * 100_000 + "two" + "-" * 100_000
+    row = spark.createDataFrame([(line,)], "t string").select(word_tokens(F.col("t")).alias("w")).first()
+    assert row.w == ["ONE", "TWO"]
