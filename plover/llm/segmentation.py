@@ -11,6 +11,7 @@ and the best paths of a text are the best sums over its pre-tokens.
 
 from __future__ import annotations
 
+from bisect import insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -34,11 +35,15 @@ CACHED_PRETOKENS = 300_000
 Path = tuple[float, tuple[int, ...]]
 
 
-def piece_lookup(vocabulary: pieces.Vocabulary) -> dict[str, tuple[int, float] | None]:
-    """All pieces, and None for beginnings of pieces that aren't pieces themselves."""
-    found: dict[str, tuple[int, float] | None] = {p[:n]: None for p in vocabulary.pieces for n in range(1, len(p))}
-    found.update(vocabulary.pieces)
-    return found
+def piece_lookup(vocabulary: pieces.Vocabulary) -> dict:
+    """All pieces as a tree: each character leads to what may follow it, and to the score and ids of a piece that ends there."""
+    root: dict = {}
+    for piece, (i, score) in vocabulary.pieces.items():
+        following = root
+        for character in piece[:-1]:
+            following = following.setdefault(character, ({}, None))[0]
+        following[piece[-1]] = (following.get(piece[-1], ({}, None))[0], (score, (i,)))
+    return root
 
 
 def best_paths(text: str, lookup: dict, vocabulary: pieces.Vocabulary, n: int) -> list[Path]:
@@ -51,27 +56,31 @@ def best_paths(text: str, lookup: dict, vocabulary: pieces.Vocabulary, n: int) -
     ends: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
     for i in range(size):
         so_far = best[i]
-        single = False
-        for j in range(i + 1, size + 1):
-            piece = lookup.get(text[i:j], 0)
-            if piece:
-                ends[j].append((i, piece[1], (piece[0],)))
-                if so_far + piece[1] > best[j]:
-                    best[j] = so_far + piece[1]
-                single = single or j == i + 1
-            elif piece == 0:
+        following = lookup
+        for j in range(i, size):
+            step = following.get(text[j])
+            if step is None:
                 break
+            following, piece = step
+            if piece:
+                score, ids = piece
+                ends[j + 1].append((i, score, ids))
+                if so_far + score > best[j + 1]:
+                    best[j + 1] = so_far + score
+        single = text[i] in lookup and lookup[text[i]][1]
         if not single:
             raw = text[i].encode("utf-8", "replace")
             ids = tuple(vocabulary.byte_ids[b] for b in raw) if vocabulary.byte_ids else (vocabulary.unknown_id,)
             ends[i + 1].append((i, vocabulary.unknown_score, ids))
             best[i + 1] = max(best[i + 1], so_far + vocabulary.unknown_score)
-    # Entries: total score, then the smaller position first so that equal paths are finished one by one.
+    # Entries: loss of score, then the smaller position first so that equal paths are finished one by one. Every
+    # entry stands for other paths, the best of which has just its score. So with as many entries as
+    # paths are still wanted, whatever is worse than all of them can go.
     waiting: list = [(-best[size], size, 0, 0.0, ())]
     found: list[Path] = []
     made = 0
     while waiting and len(found) < n:
-        _, at, _, behind, path = heappop(waiting)
+        _, at, _, behind, path = waiting.pop(0)
         if at == 0:
             ids: list[int] = []
             while path:
@@ -79,9 +88,17 @@ def best_paths(text: str, lookup: dict, vocabulary: pieces.Vocabulary, n: int) -
                 path = path[1]
             found.append((behind, tuple(ids)))
             continue
+        wanted = n - len(found)
         for start, score, ids in ends[at]:
             made += 1
-            heappush(waiting, (-(best[start] + behind + score), start, made, behind + score, (ids, path)))
+            total = behind + score
+            loss = -(best[start] + total)
+            if len(waiting) == wanted:
+                last = waiting[-1]
+                if loss > last[0] or (loss == last[0] and start >= last[1]):
+                    continue
+                waiting.pop()
+            insort(waiting, (loss, start, made, total, (ids, path)))
     return found
 
 
