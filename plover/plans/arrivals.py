@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.functions.times import utc_day
 from plover.sources.tables import read_table
 
 # A row is late when it arrives more than this long after its event time.
@@ -13,7 +14,7 @@ LATE_AFTER_SECONDS = 3600
 
 def arrival_delays(df: DataFrame, source: str, event_time: str) -> DataFrame:
     delay = F.unix_micros("received_at") - F.unix_micros(event_time)
-    return df.select(F.lit(source).alias("source"), F.to_date("received_at").alias("arrival_day"), delay.alias("_delay"))
+    return df.select(F.lit(source).alias("source"), utc_day("received_at").alias("arrival_day"), delay.alias("_delay"))
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plover.functions.times import utc_day
 from plover.operators import cooccurrence as co
 from plover.operators.aggregates import lookup_count, value_counts
 from plover.operators.dictionaries import attach, latest_by_key
@@ -107,7 +108,7 @@ def item_rolling_7day_ratings(spark: SparkSession, base: str) -> DataFrame:
     item and day, so the window input is tiny compared with the ratings.
     """
     valid = valid_rating_rows(_ratings(spark, base))
-    daily = valid.groupBy("item_id", F.to_date("rated_at").alias("day")).agg(F.count(F.lit(1)).alias("n_day"))
+    daily = valid.groupBy("item_id", utc_day("rated_at").alias("day")).agg(F.count(F.lit(1)).alias("n_day"))
     w = Window.partitionBy("item_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return daily.select("item_id", "day", "n_day", F.sum("n_day").over(w).cast("bigint").alias("n_7d"))
 

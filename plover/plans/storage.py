@@ -77,10 +77,13 @@ def step_done(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def publish(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version of the table at ``base`` and make it current."""
+def publish(df: DataFrame, base: str, source: str = "") -> str:
+    """Write ``df`` as a new version of the table at ``base`` and make it current.
+
+    The version's name ends with ``source``, so a job can tell what the current version was made from.
+    """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{source}"
     folder = f"{base}/versions/{version}"
     df.write.mode("error").parquet(folder)
     touch(spark, f"{base}/_commits/{version}")

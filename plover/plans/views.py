@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.functions.times import utc_day
 from plover.operators import cooccurrence as co
 from plover.operators.aggregates import top_k, value_counts
 from plover.operators.dictionaries import attach, dense_ids
@@ -43,7 +44,7 @@ def article_popularity(spark: SparkSession, base: str) -> DataFrame:
 def article_daily_views(spark: SparkSession, base: str) -> DataFrame:
     """Views and exact distinct viewers per article and UTC day of viewing."""
     v = _views(spark, base).where(F.col("article_id").isNotNull())
-    return v.groupBy("article_id", F.to_date("viewed_at").alias("day")).agg(
+    return v.groupBy("article_id", utc_day("viewed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("views"), F.countDistinct("user_key").alias("viewers")
     )
 
@@ -185,7 +186,7 @@ def article_view_sessions(spark: SparkSession, base: str, gap_seconds: int = 30
 def run_views_ingest(views: DataFrame, articles: DataFrame, out: str) -> tuple[str, str]:
     """Write distinct valid views partitioned by view date and the quarantine with reasons."""
     valid, quarantine = split_valid(views_reason(views, articles), VIEW_COLUMNS)
-    write_table(valid.withColumn("view_date", F.to_date("viewed_at")), f"{out}/valid", partition_by=["view_date"])
+    write_table(valid.withColumn("view_date", utc_day("viewed_at")), f"{out}/valid", partition_by=["view_date"])
     write_table(quarantine, f"{out}/quarantine")
     return f"{out}/valid", f"{out}/quarantine"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -41,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("0null",)
-        return ("1num", v)
+        return ("1num", v, None)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return ("2list", tuple(_norm(x) for x in seq))
@@ -56,15 +57,8 @@ def _norm(v):
         return ("3ts", ts.value)
     if isinstance(v, bool):
         return ("4bool", v)
-    if isinstance(v, int):
-        return ("1num", float(v))
-    try:
-        import decimal
-
-        if isinstance(v, decimal.Decimal):
-            return ("1num", float(v))
-    except ImportError:
-        pass
+    if isinstance(v, (int, decimal.Decimal)):
+        return ("1num", float(v), v)
     return ("5str", str(v))
 
 
@@ -81,7 +75,11 @@ def _close(a, b, rel: float) -> bool:
     if a[0] != b[0]:
         return False
     if a[0] == "1num":
-        x, y = a[1], b[1]
+        (_, x, exact_x), (_, y, exact_y) = a, b
+        if exact_x is not None and exact_y is not None:
+            return exact_x == exact_y
+        if exact_x is not None or exact_y is not None:
+            rel = 1e-15  # pandas shows whole numbers with nulls, and decimals, as floats
         return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
     if a[0] == "2list":
         return len(a[1]) == len(b[1]) and all(_close(p, q, rel) for p, q in zip(a[1], b[1]))
