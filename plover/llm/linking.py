@@ -2,11 +2,13 @@
 
 Candidate search puts rows into buckets (a shared token, an equal block of a hash); a test then says
 whether two rows of a bucket really link. A bucket of ``g`` copies has ``g * g / 2`` pairs, yet ``g - 1``
-links join it. So the search runs in two steps and still finds exactly the groups that testing every
+links join it. So the search runs in three steps and still finds exactly the groups that testing every
 pair would find:
 
 1. every row is tested against one pivot of each of its buckets, and linked rows form groups;
-2. only pairs whose rows still lie in different groups are tested.
+2. a few of the rows that their pivot's group left out are pivots in turn, which joins near copies that
+   only link through each other;
+3. only pairs whose rows still lie in different groups are tested.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from plover.llm.common import WorkTables
 from plover.operators.graph import connected_components
 
+# Further pivots of each bucket.
+MORE_PIVOTS = 8
+
 
 def group_links(links: DataFrame, work: WorkTables, name: str) -> DataFrame:
     """``id, label`` for every id in ``links`` (``a < b``): the smallest id that links lead to.
@@ -34,7 +39,10 @@ def group_links(links: DataFrame, work: WorkTables, name: str) -> DataFrame:
     found = connected_components(hubs.withColumnRenamed("id", "node"), between.unionAll(above).distinct())
     labels = work.save(found.select(F.col("node").alias("id"), F.col("component").alias("label")), f"{name}-hub-labels")
     leaves = parents.join(hubs, "id", "left_anti").join(labels.withColumnRenamed("id", "parent"), "parent").select("id", "label")
-    return work.save(labels.unionAll(leaves), f"{name}-labels")
+    grouped = work.save(labels.unionAll(leaves), f"{name}-labels")
+    for part in ("edges", "parents", "hubs", "hub-labels"):
+        work.drop(f"{name}-{part}")
+    return grouped
 
 
 def linked_groups(
@@ -55,23 +63,45 @@ def linked_groups(
     pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "trait")).alias("pivot"), F.max("id").alias("last")).where("pivot.id != last")
     shared = work.save(members.join(work.save(pivots.select("bucket", "pivot"), "pivots"), "bucket").distinct(), "shared")
     known = work.save(describe(work.save(shared.select("id").distinct(), "candidates")), "known")
+    work.drop("pivots")
+    work.drop("candidates")
     with_pivot = shared.where((F.col("id") != F.col("pivot.id")) & may_link(F.col("pivot.trait"), F.col("trait")))
     first = work.save(test(with_pivot.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct(), known), "pivot-links")
     labels = group_links(first, work, "pivot")
 
+    placed = _place(shared, labels, work, "placed")
+    more = work.save(test(_apart(placed, may_link, few=True), known), "more-pivot-links")
+    if not more.isEmpty():
+        first = work.save(first.unionAll(more), "links")
+        labels = group_links(first, work, "more-pivots")
+        placed = _place(shared, labels, work, "placed-again")
+        work.drop("placed")
+    work.drop("shared")
+    rest = work.save(test(_apart(placed, may_link), known), "other-links")
+    return labels if rest.isEmpty() else group_links(first.unionAll(rest), work, "all")
+
+
+def _place(shared: DataFrame, labels: DataFrame, work: WorkTables, name: str) -> DataFrame:
+    """Every row of a bucket with its group's ``label`` and that of the bucket's pivot, ``main``."""
     placed = shared.select("bucket", "id", "trait", F.col("pivot.id").alias("pivot")).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     heads = shared.select(F.col("pivot.id").alias("pivot")).distinct().join(labels.withColumnRenamed("id", "pivot"), "pivot", "left")
-    placed = work.save(placed.join(work.save(heads.select("pivot", F.coalesce("label", "pivot").alias("main")), "heads"), "pivot"), "placed")
-    # A pair in different groups has at least one row outside the pivot's group. Pairs with the pivot
-    # itself are done.
+    return work.save(placed.join(heads.select("pivot", F.coalesce("label", "pivot").alias("main")), "pivot"), name)
+
+
+def _apart(placed: DataFrame, may_link: Callable[[Column, Column], Column], few: bool = False) -> DataFrame:
+    """Pairs ``a < b`` of a bucket that lie in different groups; with ``few``, only those of some rows outside the pivot's group.
+
+    A pair in different groups has at least one row outside the pivot's group. Pairs with the pivot itself are done.
+    """
     outside = placed.where("label != main").select("bucket", F.struct("id", "label", "trait").alias("x"))
+    if few:
+        outside = outside.groupBy("bucket", F.pmod(F.xxhash64("x.id"), F.lit(MORE_PIVOTS)).alias("n")).agg(F.min("x").alias("x")).drop("n")
     others = placed.where("id != pivot").select("bucket", F.struct("id", "label", "trait").alias("y"), (F.col("label") == F.col("main")).alias("in_main"))
-    apart = (F.col("x.label") != F.col("y.label")) & (F.col("in_main") | (F.col("x.id") < F.col("y.id")))
-    left = (
+    # Where all outer rows are taken, each pair of them comes up twice.
+    once = F.lit(few) | F.col("in_main") | (F.col("x.id") < F.col("y.id"))
+    return (
         outside.join(others, "bucket")
-        .where(apart & may_link(F.col("x.trait"), F.col("y.trait")))
+        .where((F.col("x.label") != F.col("y.label")) & once & may_link(F.col("x.trait"), F.col("y.trait")))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
-    more = work.save(test(left, known), "other-links")
-    return labels if more.isEmpty() else group_links(first.unionAll(more), work, "all")

@@ -201,7 +201,11 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
         sets = of_wanted(needed, "n long, tokens array<long>", lambda sets: [pa.array(list(map(len, sets)), pa.int64()), _long_lists(sets)])
         sets = work.save(sets, f"sets-{step}")
         shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        return both(near, sets, ["n", "tokens"]).where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+        links = both(near, sets, ["n", "tokens"]).where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared))
+        links = work.save(links.select("a", "b"), f"similar-{step}")
+        for done in ("near", "needed", "sets"):
+            work.drop(f"{done}-{step}")
+        return links
 
     def of_like_size(n: Column, m: Column) -> Column:
         return 100 * F.least(n, m) >= percent * F.greatest(n, m)
