@@ -98,11 +98,19 @@ def test_repeated_lines_stay_once(spark):
     line = prose(6, 60)
     texts = [f"first\n{line}\nend", f"second\n{line.upper()}!\n", line, "", None, "...\n...", f"third\n{line[:-1]}x"]
     rows = {r.doc_id: r for r in line_dedup.deduplicate_lines(documents(spark, texts)).collect()}
-    assert {i: r.text for i, r in rows.items() if i != 6} == {0: texts[0], 1: "second\n", 3: "", 4: None, 5: "...\n..."}
+    assert {i: r.text for i, r in rows.items()} == {0: texts[0], 1: "second\n", 3: "", 4: None, 5: "...\n...", 6: "third\n"}
     assert rows[1].n_chars == 7 and rows[1].score == "own"
     assert line_dedup.deduplicate_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_lines_with_a_changed_letter_are_repeated(spark):
+    # Made-up misspellings: one changed letter in each copy.
+    lines = [prose(100 + i, 200)[:size].strip() + "s" for i, size in enumerate([12, 19, 40, 90, 200, 480] * 10)]
+    copies = [line[: 3 * i % len(line)] + "z" + line[3 * i % len(line) + 1 :] for i, line in enumerate(lines)]
+    rows = line_dedup.deduplicate_lines(documents(spark, lines + copies)).collect()
+    assert {r.doc_id for r in rows} == set(range(60))
+
+
 def test_budget_goes_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "top string, leaf string, tokens long")
     rows = mixing.leaf_budgets(leaves, ["top", "leaf"], {"top": {"a": 3.0}}, 400, 1).collect()
