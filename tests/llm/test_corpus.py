@@ -111,6 +111,17 @@ def test_lines_with_a_changed_letter_are_repeated(spark):
     assert {r.doc_id for r in rows} == set(range(60))
 
 
+def test_long_lines_are_recognised_after_an_insertion(spark):
+    sentences = [prose(200 + i, 12).capitalize() + "." for i in range(60)]
+    plain = prose(300, 800)
+    texts = [" ".join(sentences), "A sentence that was put in front of all others. " + " ".join(sentences), plain, f"new words in front {plain}", "x" * 1_200 + "\n\n y"]
+    parts = documents(spark, texts).select("doc_id", line_dedup.line_parts(F.col("text")).alias("parts")).collect()
+    assert all("".join(r.parts) == texts[r.doc_id] and max(map(len, r.parts)) <= line_dedup.PART for r in parts)
+    left = {r.doc_id: len(r.text) for r in line_dedup.deduplicate_lines(documents(spark, texts)).collect()}
+    assert left[0] == len(texts[0]) and left[2] == len(plain)
+    assert left[1] < len(texts[1]) / 4 and left.get(3, 0) < len(plain) / 4
+
+
 def test_budget_goes_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "top string, leaf string, tokens long")
     rows = mixing.leaf_budgets(leaves, ["top", "leaf"], {"top": {"a": 3.0}}, 400, 1).collect()
