@@ -16,17 +16,21 @@ The model grows with the corpus and no task ever holds it whole:
    independently (each has at most 2^24 strings), then the contexts of two bytes, one by one. Only the 257
    contexts above those are known to every task;
 3. each chunk receives the probabilities of just its own byte strings, and adds them up per document.
+
+Words travel as 63-bit hashes. Ten million distinct words share one with a chance of about 1 in 200,000.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.llm.common import WorkTables, read_columns
@@ -36,18 +40,25 @@ END = b"\n"
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Bytes of text in a chunk, and of those worked on at a time.
 CHUNK_BYTES = 32 * 2**20
-PIECE_BYTES = 2 * 2**20
+PIECE_BYTES = 2**20
 # Byte strings in one block of subtrees, on average.
 BLOCK_STRINGS = 1_000_000
-# What the pass over the texts writes: chunks with their documents, words with counts, strings with counts.
-PACKED = "chunk long, doc_ids array<long>, sizes array<long>, texts binary, word binary, string long, n long"
+# What the pass over the texts writes: chunks with their documents, and keys of words (below 0) and byte
+# strings with their counts.
+PACKED = "chunk long, doc_ids array<long>, sizes array<long>, texts binary, key long, n long"
+# Values that a task gathers before it packs them for their chunks.
+SHIPPED = 4_000_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(LOWER).split()
 
 
-def byte_strings(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def word_key(word: bytes) -> int:
+    return ~(xxhash.xxh3_64_intdigest(word) >> 1)
+
+
+def byte_strings(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers of the texts and, for each of their bytes, the byte behind its ``DEPTH`` predecessors as one integer."""
 
     def of(parts: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +87,7 @@ def byte_strings(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``PACKED`` for the documents of one task."""
     names = [c.split()[0] for c in PACKED.split(", ")]
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64(), pa.int64()]
 
     def rows(size: int, **columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(columns[n], t) if n in columns else pa.nulls(size, t) for n, t in zip(names, types)], names=names)
@@ -90,21 +101,21 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts.update(found)
             else:
                 counts.update(dict.fromkeys(found, 0))
-        yield rows(len(counts), chunk=np.full(len(counts), number), word=list(counts), n=list(counts.values()))
-        training, seen, times = np.array(learn), [], []
+        yield rows(len(counts), chunk=np.full(len(counts), number), key=list(map(word_key, counts)), n=list(counts.values()))
+        del counts
+        training, seen = np.array(learn), []
         for text, strings in byte_strings(texts):
             marked, n = np.unique(strings << 1 | training[text], return_counts=True)
-            seen.append(marked)
-            times.append(n)
-        marked, strings = np.concatenate(seen), None
-        strings, at = np.unique(marked >> 1, return_inverse=True)
-        n = np.bincount(at, np.concatenate(times) * (marked & 1)).astype(np.int64)
-        yield rows(len(strings), chunk=np.full(len(strings), number), string=strings, n=n)
+            seen.append(pa.table({"string": marked >> 1, "n": n * (marked & 1)}))
+        found = pa.concat_tables(seen).group_by("string", use_threads=False).aggregate([("n", "sum")])
+        strings, n = found["string"].combine_chunks(), found["n_sum"].combine_chunks()
+        yield rows(len(strings), chunk=np.full(len(strings), number), key=strings, n=n)
 
     ids, texts, learn, size = [], [], [], 0
     number = None
-    for batch in batches:
-        for doc_id, text, training, first in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "learn", "row"))):
+    parts = (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500))
+    for part in parts:
+        for doc_id, text, training, first in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "learn", "row"))):
             number = first if number is None else number
             found = words_of(text)
             ids.append(doc_id)
@@ -237,40 +248,67 @@ def _string_scores(rows: pa.Table, above: pa.Table) -> pa.Table:
             mixed = level.trust[at] * own + (1 - level.trust[at]) * mixed
         mixed = offset + factor * mixed
         total += np.log10(np.where(bit == 1, mixed, 1 - mixed))
-    return pa.table({"string": strings, "value": total})
+    # Single precision is plenty here, and takes half the space.
+    return pa.table({"key": strings, "value": total.astype(np.float32).astype(np.float64)})
+
+
+def _ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk with all the keys and values that a task has for it."""
+
+    def pack(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
+        chunk, key, value = (np.concatenate([b[c].to_numpy() for b in gathered]) for c in ("chunk", "key", "value"))
+        order = np.lexsort((key, chunk))
+        chunks, first = np.unique(chunk[order], return_index=True)
+        squeeze = lambda a: pa.compress(a.tobytes(), "zstd", asbytes=True)
+        parts = np.split(order, first[1:])
+        arrays = [pa.array(chunks), pa.array([len(p) for p in parts]), pa.array([squeeze(key[p]) for p in parts], pa.binary()), pa.array([squeeze(value[p]) for p in parts], pa.binary())]
+        return pa.RecordBatch.from_arrays(arrays, names=["chunk", "size", "keys", "values"])
+
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.num_rows
+        if size >= SHIPPED:
+            yield pack(gathered)
+            gathered, size = [], 0
+    if size:
+        yield pack(gathered)
 
 
 def _document_scores(train_tokens: int, distinct: int):
     """Adds up the scores of one chunk's documents from those of its words and byte strings."""
 
     def score(chunk: pa.Table, parts: pa.Table) -> pa.Table:
-        row = chunk.slice(0, 1)
-        ids, sizes = row["doc_ids"].combine_chunks().flatten(), row["sizes"].combine_chunks().flatten().to_numpy()
-        data = pa.decompress(row["texts"][0].as_buffer(), int(sizes.sum()), "zstd", asbytes=True)
+        ids, sizes = chunk["doc_ids"].combine_chunks().flatten(), chunk["sizes"].combine_chunks().flatten().to_numpy()
+        data = pa.decompress(chunk["texts"][0].as_buffer(), int(sizes.sum()), "zstd", asbytes=True)
         ends = np.cumsum(sizes)
-        texts = [data[e - s : e] for s, e in zip(sizes, ends)]
-        of_words = parts.filter(parts["word"].is_valid())
-        counts = dict(zip(of_words["word"].to_pylist(), of_words["value"].to_pylist()))
-        n_tokens, n_known, base, total = np.zeros((4, len(texts)))
-        for i, text in enumerate(texts):
+        texts = lambda: (data[end - size : end] for size, end in zip(sizes, ends))
+        unpack = lambda column, kind: np.concatenate([np.frombuffer(pa.decompress(b.as_buffer(), 8 * n, "zstd"), kind) for b, n in zip(parts[column], parts["size"].to_pylist())])
+        keys, values = unpack("keys", np.int64), unpack("values", np.float64)
+        n_tokens, n_known, base, total = np.zeros((4, len(sizes)))
+
+        words = {END}
+        for text in texts():
+            words.update(text.split())
+        at = pd.Index(keys[keys < 0]).get_indexer(np.fromiter(map(word_key, words), np.int64, len(words)))
+        counts = dict(zip(words, values[keys < 0][at].tolist()))  # a set keeps its order while nothing is added
+        for i, text in enumerate(texts()):
             found = text.split() + [END]
             times = np.fromiter(map(counts.__getitem__, found), np.float64, len(found))
             n_tokens[i], n_known[i] = len(found), np.count_nonzero(times)
             base[i] = np.log10((times + 1) / (train_tokens + distinct + 1)).sum()
-        of_strings = parts.filter(parts["string"].is_valid())
-        known, value = of_strings["string"].to_numpy(), of_strings["value"].to_numpy()
-        order = np.argsort(known)
-        known, value = known[order], value[order]
-        for text, strings in byte_strings(texts):
-            total += np.bincount(text, value[np.searchsorted(known, strings)], len(texts))
+        del counts, words
+
+        strings, values = pd.Index(keys[keys >= 0]), values[keys >= 0]
+        for text, found in byte_strings(texts()):
+            total += np.bincount(text, values[strings.get_indexer(found)], len(sizes))
         return pa.table([ids, n_tokens.astype(np.int64), n_known.astype(np.int64), base, total], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return score
 
 
 def _values(strings: DataFrame, work: WorkTables) -> DataFrame:
-    """``string, value``: the score of every byte string, from their counts ``n`` in training texts."""
-    strings = work.save(strings, "strings")
+    """``key, value``: the score of every byte string, from their counts ``n`` in training texts."""
     blocks = max(1, -(-strings.count() // BLOCK_STRINGS))
     strings = strings.withColumn("block", F.pmod(F.xxhash64(F.shiftright("string", 8).bitwiseAND(0xFFFFFF)), F.lit(blocks)))
     schema = "node long, zeros double, ones double, below double"
@@ -282,7 +320,7 @@ def _values(strings: DataFrame, work: WorkTables) -> DataFrame:
     pair = lambda node: F.shiftright(node, 8).bitwiseAND(0xFFFF).alias("pair")
     needed = strings.select(pair("string"), F.col("block").alias("needed_by")).distinct()
     above = needed.join(mixed.withColumn("pair", pair("node")), "pair").drop("pair")
-    return strings.groupBy("block").cogroup(above.groupBy("needed_by")).applyInArrow(_string_scores, "string long, value double")
+    return strings.groupBy("block").cogroup(above.groupBy("needed_by")).applyInArrow(_string_scores, "key long, value double")
 
 
 def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
@@ -298,18 +336,13 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), F.monotonically_increasing_id().alias("row"))
     packed = work.save(rows.mapInArrow(_pack, PACKED), "packed", compression="zstd")
 
-    # The count of each word over the whole corpus, at every chunk that holds it.
-    same = Window.partitionBy("word")
-    words = packed.where("word is not null").select("chunk", "word", F.sum("n").over(same).alias("n"), (F.col("chunk") == F.min("chunk").over(same)).alias("first"))
-    words = work.save(words, "words", compression="zstd")
-    seen = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-
-    values = work.save(_values(packed.where("string is not null").groupBy("string").agg(F.sum("n").alias("n")), work), "values")
-
-    of_strings = packed.where("string is not null").select("chunk", "string").join(values, "string")
-    parts = words.select("chunk", "word", F.lit(None).cast("long").alias("string"), F.col("n").cast("double").alias("value")).unionByName(
-        of_strings.select("chunk", F.lit(None).cast("binary").alias("word"), "string", "value")
-    )
+    counts = work.save(packed.where("key is not null").groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("key < 0")
+    seen = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
+    strings = work.save(_values(counts.where("key >= 0").withColumnRenamed("key", "string"), work), "strings")
+    values = words.select("key", F.col("n").cast("double").alias("value")).unionAll(strings)
+    wanted = packed.where("key is not null").select("chunk", "key").join(values, "key").select("chunk", "key", "value")
+    parts = wanted.mapInArrow(_ship, "chunk long, size long, keys binary, values binary")
     chunks = packed.where("texts is not null").select("chunk", "doc_ids", "sizes", "texts")
     scored = chunks.groupBy("chunk").cogroup(parts.groupBy("chunk")).applyInArrow(
         _document_scores(seen["tokens"], seen["distinct"]), "doc_id long, n_tokens long, n_known long, base_score double, score double"

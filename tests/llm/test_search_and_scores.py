@@ -157,7 +157,7 @@ def test_scores_equal_a_plain_context_tree(spark):
         row = rows[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(counts[w] > 0 for w in found), counts.total())
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in found))
-        assert row.score == pytest.approx(tree.score(" ".join(found).encode()), rel=1e-8)
+        assert row.score == pytest.approx(tree.score(" ".join(found).encode()), rel=1e-6)
 
 
 def test_scores_without_training_texts_or_rows(spark):
