@@ -270,7 +270,11 @@ RECOMMEND_BROADCAST_MAX_ROWS = 8_000_000
 
 
 def recommend_for_users(
-    interactions: DataFrame, matrix: DataFrame, k: int, broadcast_max_rows: int = RECOMMEND_BROADCAST_MAX_ROWS
+    interactions: DataFrame,
+    matrix: DataFrame,
+    k: int,
+    broadcast_max_rows: int = RECOMMEND_BROADCAST_MAX_ROWS,
+    digits: int | None = None,
 ) -> DataFrame:
     """For each user, the ``k`` items outside the user's items with the greatest summed similarity.
 
@@ -283,6 +287,8 @@ def recommend_for_users(
       of the user's own items and the per-user top-k all run without another shuffle;
     * otherwise the user-item rows and the matrix are joined on the item with a sort-merge join and
       the candidates are summed per (user, item) after a shuffle.
+
+    With ``digits``, scores that agree to so many decimals are ties, whatever order they were summed in.
     """
     spark = interactions.sparkSession
     ensure_checkpoint_dir(spark)
@@ -307,5 +313,5 @@ def recommend_for_users(
         .where(~F.col("own") & F.col("score").isNotNull())
         .drop("own")
     )
-    order = [F.col("score").desc(), F.col("item").asc()]
-    return top_k_per_group(summed, ["user"], order, k).select("user", "rank", "item", "score")
+    score = F.col("score") if digits is None else F.round("score", digits)
+    return top_k_per_group(summed, ["user"], [score.desc(), F.col("item").asc()], k).select("user", "rank", "item", "score")

@@ -58,26 +58,49 @@ def dataset_folder(spark: SparkSession, base: str) -> str:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned by ``partition_by``.
 
     The rows of a partitioned table are first rebalanced by its partition columns: small partitions are
     written by one task each, and large ones are split among several. Files are also capped at
-    ``MAX_RECORDS_PER_FILE`` rows.
+    ``MAX_RECORDS_PER_FILE`` rows. ``sort_by`` orders the rows within each file, so that a reader who looks
+    for a few values can skip most of it.
     """
     if partition_by:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+# Folders that this process has written and may therefore delete again.
+_own: set[str] = set()
+
+
+def written_here(path: str) -> None:
+    """Note that this process has written the folder ``path``."""
+    _own.add(path)
+
+
+def remove_own(spark: SparkSession, paths: list[str]) -> None:
+    """Delete those of ``paths`` that this process has written; the others stay as they are."""
+    for path in paths:
+        if path in _own:
+            fs, jpath = _fs(spark, path)
+            fs.delete(jpath, True)
+            _own.remove(path)
+
+
 def step_done(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def publish(df: DataFrame, base: str, source: str = "") -> str:
+def publish(
+    df: DataFrame, base: str, source: str = "", partition_by: list[str] | None = None, sort_by: list[str] | None = None
+) -> str:
     """Write ``df`` as a new version of the table at ``base`` and make it current.
 
     The version's name ends with ``source``, so a job can tell what the current version was made from.
@@ -85,7 +108,8 @@ def publish(df: DataFrame, base: str, source: str = "") -> str:
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{source}"
     folder = f"{base}/versions/{version}"
-    df.write.mode("error").parquet(folder)
+    write_table(df, folder, partition_by, sort_by)
+    written_here(folder)
     touch(spark, f"{base}/_commits/{version}")
     return folder
 
@@ -95,9 +119,13 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return commits[-1] if commits else None
 
 
-def read_published(spark: SparkSession, base: str) -> DataFrame:
-    """The current version of a table written by :func:`publish`."""
+def read_published(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame:
+    """The current version of a table written by :func:`publish`.
+
+    A partitioned table without rows has no files to take a ``schema`` from, so its reader names it.
+    """
     version = current_version(spark, base)
     if version is None:
         raise FileNotFoundError(f"no committed version under {base}")
-    return spark.read.parquet(f"{base}/versions/{version}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{base}/versions/{version}")
