@@ -29,7 +29,7 @@ def split_dropping_trailing(text: Column, pattern: str) -> Column:
     """Split ``text`` on the regex ``pattern`` with the trailing-empty-token rules above."""
     # The run of delimiters at the end is only tried from its first character, so that long runs inside a
     # line take linear time.
-    delimiter = pattern.removesuffix("+")
+    delimiter = f"(?:{pattern.removesuffix('+')})"
     stripped = F.regexp_replace(text, f"(?<!{delimiter}){delimiter}++\\z", "")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))

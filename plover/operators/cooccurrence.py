@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.numeric import cosine, cosine_or_zero, float32_ratio
@@ -158,46 +158,50 @@ def corated_cosine(interactions: DataFrame, weight: str | None = None, block: in
 
 
 # --------------------------------------------------------------------------------------------
-# One-item queries: only the anchor's users are paired, so the cost is linear in their rows.
+# One-item queries: only rows of the anchor's users are looked at, so the cost is linear in the input.
 
+# Most users of one item that are sent to every task; with more, rows and users are shuffled instead.
+ANCHOR_BROADCAST_MAX_USERS = 2_000_000
 
-def anchored_binary_cosine(interactions: DataFrame, anchor) -> DataFrame:
+
+def _with_anchor(rows: DataFrame, anchor, sums: dict[str, Column], max_users: int) -> DataFrame:
+    """``rows`` of the anchor's users for other items, with ``sums`` over the user's rows for the anchor.
+
+    The users are counted first. As long as there are at most ``max_users``, they go to where the rows are
+    read, and no row is shuffled.
+    """
+    users = rows.where(F.col("item") == F.lit(anchor)).groupBy(F.col("user").alias("_user")).agg(*[c.alias(n) for n, c in sums.items()])
+    if users.count() <= max_users:
+        users = F.broadcast(users)
+    return rows.where(F.col("item") != F.lit(anchor)).join(users, F.col("user") == F.col("_user"))
+
+
+def anchored_binary_cosine(interactions: DataFrame, anchor, max_users: int = ANCHOR_BROADCAST_MAX_USERS) -> DataFrame:
     """Rows of :func:`binary_cosine` that contain ``anchor``, as ``other, score, support``.
 
-    Only users of the anchor are joined to their own items (a semi-join keeps them), so nothing
-    quadratic is built; ``n(i)`` still comes from the whole input.
+    ``support`` adds up, over the rows of the anchor's users, how many rows the user has for the anchor.
+    ``n(i)`` comes from the whole input.
     """
-    counts = user_item_counts(interactions)
-    with_totals = counts.join(item_totals(counts), "item")
-    anchor_rows = with_totals.where(F.col("item") == F.lit(anchor)).select(
-        "user", F.col("c").alias("c_x"), F.col("n").alias("n_x")
-    )
-    others = with_totals.where(F.col("item") != F.lit(anchor)).join(anchor_rows, "user")
-    agg = others.groupBy(F.col("item").alias("other")).agg(
-        F.sum(F.col("c") * F.col("c_x")).alias("support"), F.max("n").alias("n"), F.max("n_x").alias("n_x")
-    )
-    return agg.select(
-        "other",
-        cosine(F.col("support"), F.col("n_x"), F.col("n")).alias("score"),
+    shared = _with_anchor(interactions.select("user", "item"), anchor, {"c_x": F.count(F.lit(1))}, max_users)
+    supports = shared.groupBy("item").agg(F.sum("c_x").alias("support"))
+    totals = interactions.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    n_x = interactions.where(F.col("item") == F.lit(anchor)).count()
+    return supports.join(totals, "item").select(
+        F.col("item").alias("other"),
+        cosine(F.col("support"), F.lit(n_x), F.col("n")).alias("score"),
         F.col("support").cast("bigint"),
     )
 
 
-def anchored_corated_cosine(interactions: DataFrame, anchor, weight: str) -> DataFrame:
+def anchored_corated_cosine(interactions: DataFrame, anchor, weight: str, max_users: int = ANCHOR_BROADCAST_MAX_USERS) -> DataFrame:
     """Rows of :func:`corated_cosine` (weighted) that contain ``anchor``, as ``other, score, support``."""
-    w = F.col(weight).cast("double")
-    per = interactions.where(F.col(weight).isNotNull()).groupBy("user", "item").agg(
-        F.count(F.lit(1)).alias("k"), F.sum(w).alias("s"), F.sum(w * w).alias("q")
-    )
-    x = per.where(F.col("item") == F.lit(anchor)).select(
-        "user", F.col("k").alias("k_x"), F.col("s").alias("s_x"), F.col("q").alias("q_x")
-    )
-    others = per.where(F.col("item") != F.lit(anchor)).join(x, "user")
-    agg = others.groupBy(F.col("item").alias("other")).agg(
-        F.sum(F.col("s") * F.col("s_x")).alias("xy"),
-        F.sum(F.col("q_x") * F.col("k")).alias("xx"),
-        F.sum(F.col("k_x") * F.col("q")).alias("yy"),
-        F.sum(F.col("k_x") * F.col("k")).alias("support"),
+    rows = interactions.where(F.col(weight).isNotNull()).select("user", "item", F.col(weight).cast("double").alias("w"))
+    sums = {"k_x": F.count(F.lit(1)), "s_x": F.sum("w"), "q_x": F.sum(F.col("w") * F.col("w"))}
+    agg = _with_anchor(rows, anchor, sums, max_users).groupBy(F.col("item").alias("other")).agg(
+        F.sum(F.col("w") * F.col("s_x")).alias("xy"),
+        F.sum("q_x").alias("xx"),
+        F.sum(F.col("k_x") * F.col("w") * F.col("w")).alias("yy"),
+        F.sum("k_x").alias("support"),
     )
     return agg.select(
         "other", cosine_or_zero(F.col("xy"), F.col("xx"), F.col("yy")).alias("score"), F.col("support").cast("bigint")

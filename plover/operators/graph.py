@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.tokens import parse_integer_token, whitespace_tokens
+from plover.operators.aggregates import top_k_per_group
+from plover.operators.cooccurrence import block_self_pairs, both_directions
 from plover.session import ensure_checkpoint_dir
 
 # Rounds between lineage cuts in iterative algorithms.
@@ -168,6 +170,22 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     )
 
 
+def link_suggestions(links: DataFrame, k: int) -> DataFrame:
+    """``node, rank, candidate, shared``: the unlinked nodes that share most neighbours with each node.
+
+    Links count once whatever their direction. Two nodes meet at each neighbour they share; a neighbour's
+    nodes are paired in blocks, so that a hub's pairs are formed by many tasks and summed before they move.
+    """
+    pairs = _canonical(links, "src", "dst")
+    sides = _both_ways(pairs).select(F.col("u").alias("user"), F.col("v").alias("item"))
+    shared = block_self_pairs(sides, []).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("shared"))
+    linked = pairs.select(F.col("a").alias("item_a"), F.col("b").alias("item_b"))
+    unlinked = shared.join(linked, ["item_a", "item_b"], "left_anti")
+    directed = both_directions(unlinked, "item_a", "item_b", ["shared"], "node", "candidate")
+    ranked = top_k_per_group(directed, ["node"], [F.desc("shared"), F.asc("candidate")], k)
+    return ranked.select("node", "rank", "candidate", "shared")
+
+
 def graph_vertices(edges: DataFrame) -> DataFrame:
     """Every node and every integer neighbour of parsed adjacency edges."""
     links = integer_edges(edges)

@@ -9,6 +9,7 @@ from plover.functions.times import utc_day
 from plover.operators import cooccurrence as co
 from plover.operators.aggregates import lookup_count, value_counts
 from plover.operators.dictionaries import attach, latest_by_key
+from plover.operators.graph import connected_components
 from plover.operators.sketches import approx_percentiles
 from plover.operators.validation import valid_rating_rows
 from plover.plans.storage import dataset_folder, publish, read_published, write_table
@@ -152,6 +153,23 @@ def item_binary_cosine(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def item_series(
+    spark: SparkSession, base: str, score_above: float = SIMILAR_SCORE_ABOVE, support_above: int = SIMILAR_SUPPORT_ABOVE
+) -> DataFrame:
+    """Items that largely the same users rate, grouped: chains of pairs above both thresholds."""
+    matrix = item_binary_cosine_matrix(spark, base)
+    close = matrix.where((F.col("score") > F.lit(score_above)) & (F.col("support") > F.lit(support_above)))
+    # Few pairs are left of a matrix that is costly to compute, and the grouping reads them again and again.
+    path = f"{dataset_folder(spark, base)}/item_series_pairs"
+    write_table(close.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst")), path)
+    links = spark.read.parquet(path)
+    members = links.select(F.explode(F.array("src", "dst")).alias("node"))
+    groups = connected_components(members, links)
+    titles = current_titles(read_table(spark, base, "titles")).select("item_id", "title")
+    named = attach(groups, titles, "node", "item_id", ["title"])
+    return named.select(F.col("node").alias("item_id"), F.col("component").alias("series"), "size", "title")
+
+
 def similar_item_ids(
     spark: SparkSession,
     base: str,
@@ -368,3 +386,16 @@ SELECT g.genre, count(*) AS ratings, count(DISTINCT v.user_id) AS raters, count(
        avg(v.rating) AS mean_rating
 FROM v JOIN g ON v.item_id = g.item_id GROUP BY g.genre
 """
+
+ITEM_SERIES_SQL = (
+    "WITH RECURSIVE m AS ("
+    + ITEM_BINARY_COSINE_SQL
+    + """),
+l AS (SELECT item_a AS a, item_b AS b FROM m WHERE score > 0.5 AND support > 5
+      UNION SELECT item_b, item_a FROM m WHERE score > 0.5 AND support > 5),
+w AS (SELECT DISTINCT a AS item, a AS reached FROM l UNION SELECT w.item, l.b FROM w JOIN l ON l.a = w.reached),
+s AS (SELECT item AS item_id, min(reached) AS series, count(*) AS size FROM w GROUP BY 1),
+cur AS (SELECT item_id, arg_max(struct_pack(title), line_no).title AS title FROM titles GROUP BY item_id)
+SELECT s.item_id, s.series, s.size, cur.title FROM s LEFT JOIN cur USING (item_id)
+"""
+)

@@ -29,6 +29,13 @@ def test_anchored_rows_equal_the_full_matrix(spark, sf001):
         F.when(F.col("item_a") == 191, F.col("item_b")).otherwise(F.col("item_a")).alias("other"), "score", "support"
     )
     assert_same_rows(co.anchored_binary_cosine(inter, 191), expect.toPandas(), rel=1e-12)
+    assert_same_rows(co.anchored_binary_cosine(inter, 191, max_users=0), expect.toPandas(), rel=1e-12)
+
+
+def test_one_item_queries_send_users_to_the_rows(spark, sf001):
+    inter = co.interactions_of(read_table(spark, sf001, "ratings"), "user_id", "item_id", "rating")
+    for found in (co.anchored_binary_cosine(inter, 191), co.anchored_corated_cosine(inter, 191, "rating")):
+        assert "strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def _edges(spark, base):

@@ -17,6 +17,7 @@ from plover.operators import cooccurrence as co
 from plover.operators import graph as gops
 from plover.operators import readings as rops
 from plover.operators.aggregates import exact_total, top_k, truncated_mean, value_counts
+from plover.functions.tokens import split_dropping_trailing
 from plover.operators.dictionaries import attach, dense_ids, latest_by_key
 from plover.operators.text import filtered_word_counts, raw_word_counts, word_counts
 from plover.sources import text_files as tf
@@ -186,3 +187,10 @@ def test_long_delimiter_runs_inside_a_line_take_linear_time(spark):
     line = "one" + "-" * 100_000 + "two" + "-" * 100_000
     row = spark.createDataFrame([(line,)], "t string").select(word_tokens(F.col("t")).alias("w")).first()
     assert row.w == ["ONE", "TWO"]
+
+
+def test_separators_of_several_characters(spark):
+    row = spark.range(1).select(
+        *[split_dropping_trailing(F.lit(text), ", ").alias(name) for name, text in {"a": "a, , ", "b": ", a, b, ", "c": "a,b ", "d": ", "}.items()]
+    ).first()
+    assert tuple(row) == (["a"], ["", "a", "b"], ["a,b "], [])
