@@ -9,6 +9,9 @@ pair would find:
 2. a few of the rows that their pivot's group left out are pivots in turn, which joins near copies that
    only link through each other;
 3. only pairs whose rows still lie in different groups are tested.
+
+A large bucket whose rows link with hardly any other would still form most of its pairs in step 3. An operator
+that can rule pairs out inside a task passes ``screen``, which then takes over the large buckets.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from plover.operators.graph import connected_components
 
 # Further pivots of each bucket.
 MORE_PIVOTS = 8
+# Buckets with more rows go to ``screen``, where there is one.
+LARGE_BUCKET = 32
 
 
 def group_links(links: DataFrame, work: WorkTables, name: str) -> DataFrame:
@@ -51,6 +56,7 @@ def linked_groups(
     describe: Callable[[DataFrame], DataFrame],
     test: Callable[[DataFrame, DataFrame], DataFrame],
     work: WorkTables,
+    screen: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``id, label`` of every id with a link, where ``members`` (``bucket, id, trait``) holds the candidates.
 
@@ -58,10 +64,13 @@ def linked_groups(
     ``describe`` gets the ids that share a bucket with another and returns what the test needs to know of
     each, one row per ``id``. ``test`` gets distinct pairs ``a < b`` and those rows, and returns the pairs
     that link. Ids that link with nothing have no row in the result.
+
+    ``screen`` gets some rows of the large buckets, all rows of these, and what ``describe`` knows. It returns
+    the pairs ``a, b`` of a row of the first with one of the second table that have unlike labels and may link.
     """
     # Buckets with a single id have no pairs; the smallest id of the others is their pivot.
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "trait")).alias("pivot"), F.max("id").alias("last")).where("pivot.id != last")
-    shared = work.save(members.join(work.save(pivots.select("bucket", "pivot"), "pivots"), "bucket").distinct(), "shared")
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "trait")).alias("pivot"), F.max("id").alias("last"), F.count(F.lit(1)).alias("size")).where("pivot.id != last")
+    shared = work.save(members.join(work.save(pivots.drop("last"), "pivots"), "bucket").distinct(), "shared")
     known = work.save(describe(work.save(shared.select("id").distinct(), "candidates")), "known")
     work.drop("pivots")
     work.drop("candidates")
@@ -70,38 +79,41 @@ def linked_groups(
     labels = group_links(first, work, "pivot")
 
     placed = _place(shared, labels, work, "placed")
-    more = work.save(test(_apart(placed, may_link, few=True), known), "more-pivot-links")
+    more = work.save(test(_apart(placed, may_link, known, screen, few=True), known), "more-pivot-links")
     if not more.isEmpty():
         first = work.save(first.unionAll(more), "links")
         labels = group_links(first, work, "more-pivots")
         placed = _place(shared, labels, work, "placed-again")
         work.drop("placed")
     work.drop("shared")
-    rest = work.save(test(_apart(placed, may_link), known), "other-links")
+    rest = work.save(test(_apart(placed, may_link, known, screen), known), "other-links")
     return labels if rest.isEmpty() else group_links(first.unionAll(rest), work, "all")
 
 
 def _place(shared: DataFrame, labels: DataFrame, work: WorkTables, name: str) -> DataFrame:
     """Every row of a bucket with its group's ``label`` and that of the bucket's pivot, ``main``."""
-    placed = shared.select("bucket", "id", "trait", F.col("pivot.id").alias("pivot")).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    heads = shared.select(F.col("pivot.id").alias("pivot")).distinct().join(labels.withColumnRenamed("id", "pivot"), "pivot", "left")
-    return work.save(placed.join(heads.select("pivot", F.coalesce("label", "pivot").alias("main")), "pivot"), name)
+    placed = shared.select("bucket", "size", "id", "trait", F.col("pivot.id").alias("pivot")).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    heads = shared.select("bucket", F.col("pivot.id").alias("id")).distinct().join(labels, "id", "left").select("bucket", F.coalesce("label", "id").alias("main"))
+    return work.save(placed.join(heads, "bucket"), name)
 
 
-def _apart(placed: DataFrame, may_link: Callable[[Column, Column], Column], few: bool = False) -> DataFrame:
+def _apart(placed: DataFrame, may_link: Callable[[Column, Column], Column], known: DataFrame, screen: Callable | None, few: bool = False) -> DataFrame:
     """Pairs ``a < b`` of a bucket that lie in different groups; with ``few``, only those of some rows outside the pivot's group.
 
     A pair in different groups has at least one row outside the pivot's group. Pairs with the pivot itself are done.
     """
-    outside = placed.where("label != main").select("bucket", F.struct("id", "label", "trait").alias("x"))
+    others = placed.where("id != pivot")
+    outside = placed.where("label != main")
     if few:
-        outside = outside.groupBy("bucket", F.pmod(F.xxhash64("x.id"), F.lit(MORE_PIVOTS)).alias("n")).agg(F.min("x").alias("x")).drop("n")
-    others = placed.where("id != pivot").select("bucket", F.struct("id", "label", "trait").alias("y"), (F.col("label") == F.col("main")).alias("in_main"))
+        row = F.struct("id", *[c for c in placed.columns if c not in ("id", "bucket")])
+        outside = outside.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(MORE_PIVOTS)).alias("n")).agg(F.min(row).alias("row")).select("bucket", "row.*")
+    large = F.col("size") > (LARGE_BUCKET if screen else float("inf"))
+    xs = outside.where(~large).select("bucket", F.struct("id", "label", "trait").alias("x"))
+    ys = others.where(~large).select("bucket", F.struct("id", "label", "trait").alias("y"), (F.col("label") == F.col("main")).alias("in_main"))
     # Where all outer rows are taken, each pair of them comes up twice.
     once = F.lit(few) | F.col("in_main") | (F.col("x.id") < F.col("y.id"))
-    return (
-        outside.join(others, "bucket")
-        .where((F.col("x.label") != F.col("y.label")) & once & may_link(F.col("x.trait"), F.col("y.trait")))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-    )
+    pairs = xs.join(ys, "bucket").where((F.col("x.label") != F.col("y.label")) & once & may_link(F.col("x.trait"), F.col("y.trait")))
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    if screen:
+        pairs = pairs.unionAll(screen(outside.where(large), others.where(large), known).select("a", "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

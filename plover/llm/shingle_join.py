@@ -12,7 +12,7 @@ share hardly ever make candidates. They differ in how they order shingles that a
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,8 @@ CANDIDATE_BUCKETS = 1 << 23
 OTHER_ORDER = 1
 # Two sets can't share more tokens than both have in each of so many hash cells.
 SPREAD = 512
+# In a large bucket so many documents are compared with so many at a time.
+BLOCK = 1_024
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -96,13 +98,50 @@ def _long_lists(lists: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
+def _cells(spreads: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(spreads), np.uint8).reshape(-1, SPREAD)
+
+
+def shared_at_most(spread_a: np.ndarray, spread_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """The most tokens that two sets can share, from how both spread over hash cells (a full cell is open-ended)."""
+    low = np.minimum(spread_a, spread_b)
+    bound = np.where(low.max(axis=1) == 255, np.iinfo(np.int64).max, low.sum(axis=1, dtype=np.int64))
+    return np.minimum(bound, np.minimum(n_a, n_b))
+
+
 @F.pandas_udf(LongType())
 def most_shared(spread_a: pd.Series, spread_b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-    """The most tokens that two sets can share, from how both spread over hash cells (a full cell is open-ended)."""
-    cells = [np.frombuffer(b"".join(s), np.uint8).reshape(len(s), SPREAD) for s in (spread_a, spread_b)]
-    low = np.minimum(*cells)
-    bound = np.where((low == 255).any(axis=1), np.iinfo(np.int64).max, low.sum(axis=1, dtype=np.int64))
-    return pd.Series(np.minimum(bound, np.minimum(n_a, n_b)))
+    return pd.Series(shared_at_most(_cells(spread_a), _cells(spread_b), n_a.to_numpy(), n_b.to_numpy()))
+
+
+def possible_pairs(some: DataFrame, others: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of rows of ``some`` and ``others`` in one bucket that have unlike labels and may be similar.
+
+    Documents meet block by block inside tasks, so that only pairs that pass the bound on shared tokens
+    become rows. A bucket of any size is spread over as many tasks as it has pairs of blocks.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+    columns = ["bucket", "id", "label"]
+    left = some.select(*columns, own.alias("i"), every.alias("j"), F.lit(True).alias("asks"))
+    right = others.select(*columns, own.alias("j"), every.alias("i"), F.lit(False).alias("asks"))
+    rows = left.unionByName(right).join(known.select("id", "n", "spread"), "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, labels, n, asks = (table.column(c).to_numpy() for c in ("id", "label", "n", "asks"))
+        cells = _cells(table.column("spread").to_pylist())
+        at = np.flatnonzero(~asks)
+        inner = cells[at]
+        found = []
+        for x in np.flatnonzero(asks):
+            most = shared_at_most(cells[x], inner, n[x], n[at])
+            hits = at[(100 * most >= percent * (n[x] + n[at] - most)) & (labels[at] != labels[x])]
+            found.append(np.stack([np.full(len(hits), ids[x]), ids[hits]]))
+        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return rows.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def commonness(documents: DataFrame, shape: Shingling) -> np.ndarray:
@@ -211,7 +250,7 @@ def jaccard_groups(documents: DataFrame, shape: Shingling = Shingling()) -> Data
         return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
     rounds = itertools.count()
-    labels = linked_groups(members, of_like_size, describe, similar, work)
+    labels = linked_groups(members, of_like_size, describe, similar, work, lambda some, others, known: possible_pairs(some, others, known, percent))
     placed = work.save(copies.join(labels, "id", "left").select("set_id", F.coalesce("label", "id").alias("component")), "components")
     work.drop_all_but("documents", "components")
     # A document with several rows may lead from one group to another; all rows take the smallest.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 import corpus_pipeline
-from plover.llm import line_dedup, mixing, neighbor_graph, pieces, quality, segmentation, shingle_join, token_counts, toxicity, vector_topk, warc
+from plover.llm import line_dedup, linking, mixing, neighbor_graph, pieces, quality, segmentation, shingle_join, token_counts, toxicity, vector_topk, warc
 from plover.llm.common import WorkTables, tokenizer_file
 from plover.llm.vectors import usable_vectors
 
@@ -78,7 +78,10 @@ def test_encoded_texts_decode_to_themselves(spark, model):
         assert row.a == row.b == (texts[row.doc_id] or "")
 
 
-def test_shingle_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("large_bucket,block", [(linking.LARGE_BUCKET, shingle_join.BLOCK), (1, 2)])
+def test_shingle_groups_equal_brute_force(spark, monkeypatch, large_bucket, block):
+    monkeypatch.setattr(linking, "LARGE_BUCKET", large_bucket)
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     base = prose(5, 60).split()
     texts = [*ODD, *[" ".join(base[:i] + ["new"] + base[i:]) for i in range(0, 60, 7)], " ".join(base), " ".join(base).upper(), " ".join(base[:30])]
     sets = [set(shingle_join.shingle_set(t, 4).tolist()) for t in texts]
