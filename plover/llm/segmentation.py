@@ -1,7 +1,8 @@
-"""SentencePiece encoding with the N best segmentations of whole texts, and decoding.
+"""SentencePiece encoding, with the N most probable segmentations of whole texts, and decoding.
 
-The pieces that fit a text form a lattice; a segmentation is a path through it and its score the sum of
-its pieces' scores. A forward pass (Viterbi) gives the best score up to every position. These are exact
+Every text gets the tokenizer's own ids. Training with subword regularisation also wants other ways to cut
+the same text, the most probable first. The pieces that fit a text form a lattice; a segmentation is a path through it and its score the sum of
+its pieces' log-probabilities. A forward pass (Viterbi) gives the best score up to every position. These are exact
 heuristics for an A* search from the end of the text back to its start, which therefore yields the best,
 second best and further paths in order, without visiting much else.
 
@@ -21,6 +22,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +136,7 @@ def best_sums(firsts: np.ndarray, options: Callable[[int], tuple[float, ...]], n
 
 
 ENCODED = (
-    "ids array<int>, score double, "
+    "ids array<int>, restored boolean, best array<int>, score double, "
     "alternatives array<struct<score: double, changes: array<struct<at: int, length: int, ids: array<int>>>>>"
 )
 
@@ -144,26 +146,34 @@ class Encoder:
 
     def __init__(self, model: bytes, n: int):
         self.vocabulary, self.cut, self.n = pieces.vocabulary(model), pieces.splitter(model), n
+        self.library = pieces.load(model)
         self.lookup = piece_lookup(self.vocabulary)
         self.known: dict[str, tuple] = {}
         self.older: dict[str, tuple] = {}
 
-    def _paths(self, pretoken: str) -> tuple:
-        """Best ids, best score, what the next path loses, all those losses, and the other paths' ids."""
+    def _paths(self, pretoken: str, own: list[int]) -> tuple:
+        """Best ids, best score, what the next path loses, all those losses, the other paths' ids, and the library's ids."""
         (score, ids), *others = best_paths(pretoken, self.lookup, self.vocabulary, self.n)
         losses = tuple(score - s for s, _ in others)
-        return ids, score, losses[0] if losses else np.inf, losses, tuple(i for _, i in others)
+        return ids, score, losses[0] if losses else np.inf, losses, tuple(i for _, i in others), tuple(own)
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, float, list[dict]]:
-        """Ids and score of the best segmentation, and the next ones as changes to it."""
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, float, list[dict]]:
+        """The library's ids, ids and score of the best segmentation, and the next ones as changes to it."""
         parts = self.cut.findall(pieces.marked(text or ""))
         if len(self.known) > CACHED_PRETOKENS:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
+        new = []
         for part in set(parts).difference(known):
-            known[part] = older.get(part) or self._paths(part)
+            if part in older:
+                known[part] = older[part]
+            else:
+                new.append(part)
+        if new:
+            for part, own in zip(new, pieces.pretoken_ids(self.library, new)):
+                known[part] = self._paths(part, own)
         paths = [known[p] for p in parts]
-        ids = np.fromiter(chain.from_iterable(map(itemgetter(0), paths)), np.int32)
+        ids, best = (np.fromiter(chain.from_iterable(map(itemgetter(k), paths)), np.int32) for k in (5, 0))
         score = float(sum(map(itemgetter(1), paths)))
         others = []
         if self.n > 1 and paths:
@@ -171,7 +181,7 @@ class Encoder:
             for loss, chosen in best_sums(firsts, lambda i: paths[i][3], self.n - 1):
                 changes = [{"at": sum(len(p[0]) for p in paths[:i]), "length": len(paths[i][0]), "ids": list(paths[i][4][o - 1])} for i, o in sorted(chosen.items())]
                 others.append({"score": score - loss, "changes": changes})
-        return ids, score, others
+        return ids, best, score, others
 
 
 @lru_cache(maxsize=2)
@@ -180,26 +190,32 @@ def encoder(model: bytes, n: int) -> Encoder:
     return Encoder(model, n)
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32)), pa.array(np.concatenate(ids)))
+
+
 def encode(documents: DataFrame, model: bytes, n: int = N_BEST) -> DataFrame:
-    """``doc_id, ids, score, alternatives`` for every row of ``documents`` (``doc_id, text``).
+    """``doc_id, ids, restored, best, score, alternatives`` for every row of ``documents`` (``doc_id, text``).
 
-    ``ids`` is the best segmentation. Each alternative has its score and the changes that turn ``ids`` into
-    it: from position ``at``, ``length`` ids give way to others (:func:`alternative_ids` applies them). Null
-    and empty texts have no ids.
+    ``ids`` are the tokenizer's; ``restored`` says whether decoding them gives the text back. ``best`` is the
+    most probable segmentation, with ``score`` as its log-probability. Each alternative has its score and the
+    changes that turn ``best`` into it: from position ``at``, ``length`` ids give way to others
+    (:func:`alternative_ids` applies them). Null and empty texts have no ids. Repeated rows each keep a row.
     """
     pieces.check_plain(model)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(shared.value, n)
+        own, spelt = encoder(shared.value, n), spellings(shared.value)
         kinds = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
         for whole in batches:
             for at in range(0, len(whole), 1_000):  # ids take more room than text
                 batch = whole.slice(at, 1_000)
-                ids, scores, others = zip(*[own.encode(t.as_py()) for t in batch.column("text")])
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(scores, pa.float64()), pa.array(others, kinds)], names=["doc_id", "ids", "score", "alternatives"])
+                ids, best, scores, others = zip(*[own.encode(t.as_py()) for t in batch.column("text")])
+                ids, best = _id_lists(ids), _id_lists(best)
+                restored = pc.equal(decoded(ids, spelt), pc.fill_null(batch.column("text"), "").cast(pa.large_string()))
+                columns = [batch.column("doc_id"), ids, restored, best, pa.array(scores, pa.float64()), pa.array(others, kinds)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "restored", "best", "score", "alternatives"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {ENCODED}")
 
@@ -210,17 +226,38 @@ def alternative_ids(ids: Column, changes: Column) -> Column:
     return F.aggregate(F.reverse(changes), ids, lambda done, c: F.concat(F.slice(done, F.lit(1), c["at"]), c["ids"], tail(done, c)))
 
 
+@lru_cache(maxsize=2)
+def spellings(model: bytes) -> pa.LargeBinaryArray:
+    """What each id stands for in a text, as bytes."""
+    sp = pieces.load(model)
+    spelt = [b"" if sp.is_control(i) else sp.id_to_piece(i).replace(pieces.SPACE, " ").encode() for i in range(sp.get_piece_size())]
+    for byte, i in enumerate(pieces.vocabulary(model).byte_ids):
+        spelt[i] = bytes([byte])
+    return pa.array(spelt, pa.large_binary())
+
+
+def decoded(lists: pa.ListArray, spelt: pa.LargeBinaryArray) -> pa.LargeStringArray:
+    """The texts of whole lists of ids: what the ids stand for already lies end to end in memory."""
+    parts = spelt.take(lists.flatten())
+    starts = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    ends = np.ascontiguousarray(starts[np.cumsum([0, *lengths])])
+    whole = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(ends), parts.buffers()[2])
+    # The tokenizer put a space before the first word.
+    return pc.if_else(lists.is_valid(), pc.utf8_slice_codeunits(whole, 1), None)
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text that a list of ids stands for."""
 
     @F.pandas_udf("string")
     def run(lists: pd.Series) -> pd.Series:
-        return pd.Series(pieces.load(model).decode([x.tolist() for x in lists], num_threads=1), dtype=object)
+        return decoded(pa.array(lists, pa.list_(pa.int32())), spellings(model)).to_pandas()
 
     return run(ids)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's best segmentation into pieces and the next best ones."""
+    """Every document's token ids, whether they decode to its text, and its most probable segmentations."""
     documents = read_columns(spark, folder, "documents", ["doc_id", "text"])
     return encode(documents, tokenizer_file(MODEL_FILE))

@@ -32,14 +32,7 @@ COMMON_PRETOKENS = 200_000
 
 
 def _piece_counts(model: bytes, pretokens: list[str]) -> list[int]:
-    """Pieces of each pre-token. The library puts a space before every text: pre-tokens that begin
-    with one lend it theirs, the others stand behind a line break, which is a piece of its own."""
-    sp = pieces.load(model)
-    own = [t.startswith(pieces.SPACE) for t in pretokens]
-    ids = sp.encode([t[1:] if o else "\n" + t for t, o in zip(pretokens, own)], num_threads=1)
-    anchor = len(sp.encode("\n"))
-    # An empty text has no pieces at all, not even for its space.
-    return [(len(i) or 1) if o else len(i) - anchor for i, o in zip(ids, own)]
+    return list(map(len, pieces.pretoken_ids(pieces.load(model), pretokens)))
 
 
 def _common_pretokens(documents: DataFrame, model: bytes) -> dict[str, int]:

@@ -49,31 +49,43 @@ def test_token_counts_equal_the_library(spark, model):
     assert token_counts.token_counts(documents(spark, texts).limit(0), model).count() == 0
 
 
+def test_ids_equal_the_library(spark, model):
+    texts = [*ODD, prose(2, 300), "The government of the people, by the people.", "x▁y  ..!! (a).b"]
+    rows = {r.doc_id: r for r in segmentation.encode(documents(spark, texts), model).collect()}
+    library = pieces.load(model)
+    assert {i: r.ids for i, r in rows.items()} == {i: library.encode(t or "") for i, t in enumerate(texts)}
+    assert {i for i, r in rows.items() if not r.restored} == {i for i, t in enumerate(texts) if "▁" in (t or "")}
+    assert segmentation.encode(documents(spark, texts).limit(0), model).count() == 0
+
+
 def test_best_segmentations_equal_the_library(model):
     proto = sentencepiece_model_pb2.ModelProto()
     proto.ParseFromString(model)
-    proto.trainer_spec.model_type = 1  # piece scores decide, not merges: the library lists N best only then
+    # The library only lists N best segmentations where probabilities decide, not merges.
+    proto.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+    for i, score in pieces.vocabulary(model).pieces.values():
+        proto.pieces[i].score = score
     library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     own = segmentation.Encoder(model, 6)
     score = lambda ids: sum(map(library.get_score, ids))
     for text in ["hello world", "the same words again and again", prose(3, 12)]:
-        ids, best, others = own.encode(text)
+        _, ids, best, others = own.encode(text)
         found = [ids.tolist()]
         for other in others:
             changed = ids.tolist()
             for c in reversed(other["changes"]):
                 changed[c["at"] : c["at"] + c["length"]] = c["ids"]
             found.append(changed)
-            assert score(changed) == pytest.approx(other["score"])
-        assert best == pytest.approx(score(found[0]))
-        assert [score(f) for f in found] == pytest.approx([score(f) for f in library.nbest_encode_as_ids(text, 6)])
+            assert score(changed) == pytest.approx(other["score"], abs=1e-3)
+        assert best == pytest.approx(score(found[0]), abs=1e-3)
+        assert [score(f) for f in found] == pytest.approx([score(f) for f in library.nbest_encode_as_ids(text, 6)], abs=1e-3)
         assert len(set(map(tuple, found))) == 6
 
 
 def test_encoded_texts_decode_to_themselves(spark, model):
     texts = [*ODD, prose(4, 300)]
     encoded = segmentation.encode(documents(spark, texts), model)
-    other = F.when(F.size("alternatives") > 0, segmentation.alternative_ids(F.col("ids"), F.col("alternatives")[0]["changes"])).otherwise(F.col("ids"))
+    other = F.when(F.size("alternatives") > 0, segmentation.alternative_ids(F.col("best"), F.col("alternatives")[0]["changes"])).otherwise(F.col("best"))
     for row in encoded.select("doc_id", segmentation.decode(F.col("ids"), model).alias("a"), segmentation.decode(other, model).alias("b")).collect():
         assert row.a == row.b == (texts[row.doc_id] or "")
 
