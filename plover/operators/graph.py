@@ -8,7 +8,7 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plover.functions.tokens import parse_integer_token, whitespace_tokens
@@ -186,6 +186,33 @@ def link_suggestions(links: DataFrame, k: int) -> DataFrame:
     return ranked.select("node", "rank", "candidate", "shared")
 
 
+def core_numbers(vertices: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """``node, links, core``: distinct linked nodes, and the densest core that still holds the node.
+
+    Every node first takes its number of links as its core. In each round it takes the greatest ``k`` for which
+    ``k`` of its neighbours have at least ``k``; once nothing changes, these are the core numbers (Lü et al.,
+    "The H-index of a network node and its relation to degree and coreness", 2016). Neighbours are counted by
+    value before they move, so a hub sends as many rows as its neighbours have values, not one for each link.
+    """
+    ensure_checkpoint_dir(vertices.sparkSession)
+    sides = _both_ways(_canonical(links, "src", "dst")).checkpoint(eager=True)
+    degrees = sides.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("links")).checkpoint(eager=True)
+    found = degrees.select("node", F.col("links").alias("core"))
+    total = found.agg(F.sum("core")).first()[0]
+    at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.desc("core")))
+    for _ in range(max_rounds):
+        counts = sides.join(found, sides["v"] == found["node"]).groupBy("u", "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.select(F.col("u").alias("node"), F.least("core", at_least).alias("core"))
+        found = reached.groupBy("node").agg(F.max("core").alias("core")).checkpoint(eager=True)
+        before, total = total, found.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    else:
+        raise RuntimeError(f"core numbers still change after {max_rounds} rounds")
+    rows = vertices.select("node").distinct().join(degrees, "node", "left").join(found, "node", "left")
+    return rows.select("node", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("links", "core")])
+
+
 def graph_vertices(edges: DataFrame) -> DataFrame:
     """Every node and every integer neighbour of parsed adjacency edges."""
     links = integer_edges(edges)

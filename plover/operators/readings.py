@@ -6,7 +6,7 @@ degree C (TMAX, TMIN), tenths of a mm (PRCP) or mm (SNOW, SNWD).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plover.functions.numeric import float32_scaled
@@ -185,3 +185,40 @@ def extremes_report(clean: DataFrame) -> DataFrame:
         F.col("_w.value").alias("wettest_mm"),
     )
 
+
+def climate_indices(clean: DataFrame) -> DataFrame:
+    """Days of frost, heat and ice, longest dry and wet spells and heaviest five days, per station and year.
+
+    Limits apply to the stored tenths. A day without a clean PRCP row ends a spell and breaks five-day sums.
+    Columns are null where the year has no clean row of their element. Windows hold one year of one station.
+    """
+    rows = clean.where(F.col("element").isin(*TENTHS_ELEMENTS)).select("station", F.year("obs_date").alias("year"), "obs_date", "element", "value_raw")
+
+    def days(element: str, wanted: Column) -> Column:
+        return F.sum(F.when(F.col("element") == element, wanted.cast("int")))
+
+    value = F.col("value_raw")
+    counts = rows.groupBy("station", "year").agg(
+        days("TMIN", value < 0).alias("frost_days"),
+        days("TMIN", value > 200).alias("tropical_nights"),
+        days("TMAX", value < 0).alias("ice_days"),
+        days("TMAX", value > 250).alias("summer_days"),
+    )
+
+    rain = rows.where(F.col("element") == "PRCP").withColumn("wet", value >= 10)
+    of_kind = Window.partitionBy("station", "year", "wet").orderBy("obs_date")
+    # Days in a row keep the same distance to their number among the days of their kind.
+    runs = rain.withColumn("run", F.date_sub("obs_date", F.row_number().over(of_kind)))
+    runs = runs.groupBy("station", "year", "wet", "run").agg(F.count(F.lit(1)).alias("days"))
+    spells = runs.groupBy("station", "year").agg(
+        F.max(F.when(F.col("wet"), 0).otherwise(F.col("days"))).alias("dry_spell"),
+        F.max(F.when(F.col("wet"), F.col("days")).otherwise(0)).alias("wet_spell"),
+    )
+    of_year = Window.partitionBy("station", "year").orderBy("obs_date")
+    whole = F.datediff("obs_date", F.lag("obs_date", 4).over(of_year)) == 4
+    sums = rain.select("station", "year", F.when(whole, F.sum("value_raw").over(of_year.rowsBetween(-4, 0))).alias("sum"))
+    heaviest = sums.groupBy("station", "year").agg((F.max("sum").cast("double") * 0.1).alias("max_5day_mm"))
+
+    found = counts.join(spells, ["station", "year"], "left").join(heaviest, ["station", "year"], "left")
+    whole_numbers = ["frost_days", "tropical_nights", "ice_days", "summer_days", "dry_spell", "wet_spell"]
+    return found.select("station", "year", *[F.col(c).cast("bigint").alias(c) for c in whole_numbers], "max_5day_mm")

@@ -35,7 +35,7 @@ def product_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_customer_spend_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of the customers' exact totals."""
-    totals = total_spend_by_customer(spark, base).select(F.col("total").cast("double").alias("total"))
+    totals = read_table(spark, base, "purchases").groupBy("customer_id").agg(F.sum("amount").cast("double").alias("total")).select("total")
     return approx_percentiles(totals, "total", [0.5, 0.9, 0.99], "double")
 
 

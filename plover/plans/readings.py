@@ -83,6 +83,18 @@ def weather_extremes_report(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(report)
 
 
+def run_climate_indices(spark: SparkSession, input_base: str, out: str) -> str:
+    """Whole job: ingest and quarantine, then write the yearly climate indices to ``out/indices``."""
+    clean_path, _ = run_readings_ingest(read_table(spark, input_base, "readings"), f"{out}/ingest")
+    write_table(ops.climate_indices(spark.read.parquet(clean_path)), f"{out}/indices")
+    return f"{out}/indices"
+
+
+def station_climate_indices(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly frost, heat, spells and heaviest rain of every station, from the published table."""
+    return spark.read.parquet(run_climate_indices(spark, base, f"{dataset_folder(spark, base)}/climate"))
+
+
 def station_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of days without a clean reading, per station and element, between its first and last.
 
@@ -173,6 +185,31 @@ SELECT station,
 FROM c WHERE element IN ('TMIN', 'TMAX', 'PRCP') GROUP BY station
 """
 
+# Spells and five-day sums are found by looking at every day from which they could start.
+STATION_CLIMATE_INDICES_SQL = _CLEAN_CTE + """,
+r AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, obs_date, element, value_raw FROM c
+      WHERE element IN ('TMIN', 'TMAX', 'PRCP')),
+p AS (SELECT station, year, obs_date, value_raw, value_raw >= 10 AS wet FROM r WHERE element = 'PRCP'),
+e AS (SELECT a.station, a.year, a.wet, a.obs_date,
+             (SELECT min(b.obs_date) FROM p b WHERE b.station = a.station AND b.year = a.year AND b.wet = a.wet AND b.obs_date >= a.obs_date
+                AND NOT EXISTS (SELECT 1 FROM p n WHERE n.station = a.station AND n.year = a.year AND n.wet = a.wet AND n.obs_date = b.obs_date + 1)) AS last
+      FROM p a),
+s AS (SELECT station, year, coalesce(max(last - obs_date + 1) FILTER (WHERE NOT wet), 0) AS dry_spell,
+             coalesce(max(last - obs_date + 1) FILTER (WHERE wet), 0) AS wet_spell FROM e GROUP BY 1, 2),
+f AS (SELECT station, year, max(total) * 0.1 AS max_5day_mm FROM
+        (SELECT a.station, a.year, a.obs_date, sum(b.value_raw)::DOUBLE AS total
+         FROM p a JOIN p b ON a.station = b.station AND a.year = b.year AND b.obs_date BETWEEN a.obs_date AND a.obs_date + 4
+         GROUP BY 1, 2, 3 HAVING count(*) = 5) GROUP BY 1, 2),
+t AS (SELECT station, year,
+             CAST(sum(CAST(value_raw < 0 AS INTEGER)) FILTER (WHERE element = 'TMIN') AS BIGINT) AS frost_days,
+             CAST(sum(CAST(value_raw > 200 AS INTEGER)) FILTER (WHERE element = 'TMIN') AS BIGINT) AS tropical_nights,
+             CAST(sum(CAST(value_raw < 0 AS INTEGER)) FILTER (WHERE element = 'TMAX') AS BIGINT) AS ice_days,
+             CAST(sum(CAST(value_raw > 250 AS INTEGER)) FILTER (WHERE element = 'TMAX') AS BIGINT) AS summer_days
+      FROM r GROUP BY 1, 2)
+SELECT station, year, frost_days, tropical_nights, ice_days, summer_days, dry_spell, wet_spell, max_5day_mm
+FROM t LEFT JOIN s USING (station, year) LEFT JOIN f USING (station, year)
+"""
+
 STATION_COVERAGE_GAPS_SQL = _CLEAN_CTE + """,
 o AS (SELECT station, element, obs_date, lag(obs_date) OVER (PARTITION BY station, element ORDER BY obs_date) AS prev
       FROM c)

@@ -44,6 +44,27 @@ def _edges(spark, base):
     return adj, [(int(a), int(b)) for a, b in zip(ints["node"], ints["neighbor"])]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_core_numbers_match_peeling(spark, data_root, scale):
+    adj, links = _edges(spark, f"{data_root}/{scale}")
+    near = defaultdict(set)
+    for a, b in links:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    links_of = {n: len(near[n]) for n in {*map(int, adj["node"]), *(b for _, b in links)}}
+    left, core, k = dict(links_of), {}, 0
+    while left:
+        # Take away the node with the fewest links that are left.
+        node = min(left, key=left.get)
+        k = max(k, left.pop(node))
+        core[node] = k
+        for other in near[node] & left.keys():
+            left[other] -= 1
+    rows = graph.graph_core_numbers(spark, f"{data_root}/{scale}").collect()
+    assert len(rows) == len(core) and {r.node: (r.links, r.core) for r in rows} == {n: (links_of[n], c) for n, c in core.items()}
+
+
 def test_components_match_union_find(spark, sf001):
     adj, links = _edges(spark, sf001)
     parent: dict[int, int] = {}
