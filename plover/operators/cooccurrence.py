@@ -269,6 +269,36 @@ def transition_probabilities(edges: DataFrame) -> DataFrame:
     return joined.select("src", "dst", "weight", float32_ratio(F.col("weight"), F.col("out_weight")).alias("probability"))
 
 
+def association_rules(baskets: DataFrame, least_percent: int = 5) -> DataFrame:
+    """``item_a, item_b, item_c, users, confidence, lift``: users with the first two items mostly have the third.
+
+    ``baskets`` has distinct (user, item) rows. A rule needs all three items in ``least_percent`` of the baskets
+    and in more than half of those that hold ``item_a`` and ``item_b``. Items and pairs that are too rare go
+    before larger sets are formed. What is left of a basket is small: no more than ``100 / least_percent`` times
+    the mean basket's items are common enough.
+    """
+    ensure_checkpoint_dir(baskets.sparkSession)
+    everyone = baskets.select("user").distinct().count()
+
+    def common(sets: DataFrame, *items: str) -> DataFrame:
+        return sets.groupBy(*items).agg(F.count(F.lit(1)).alias("n")).where(100 * F.col("n") >= least_percent * everyone)
+
+    items = common(baskets, "item").checkpoint(eager=True)
+    pairs = block_self_pairs(baskets.join(items.select("item"), "item"), [])
+    pair_counts = common(pairs, "item_a", "item_b").checkpoint(eager=True)
+    pairs = pairs.join(pair_counts.drop("n"), ["item_a", "item_b"])
+    further = pairs.select("user", F.col("item_a").alias("item_b"), F.col("item_b").alias("item_c"))
+    triples = common(pairs.join(further, ["user", "item_b"]), "item_a", "item_b", "item_c").withColumnRenamed("n", "users")
+    a, b, c = (F.col(x) for x in ("item_a", "item_b", "item_c"))
+    # Each of the three items can be what the other two lead to.
+    sides = F.explode(F.array(*[F.struct(x.alias("item_a"), y.alias("item_b"), z.alias("item_c")) for x, y, z in ((a, b, c), (a, c, b), (b, c, a))]))
+    rules = triples.select("users", sides.alias("rule")).select("rule.*", "users").join(pair_counts, ["item_a", "item_b"])
+    rules = rules.where(2 * F.col("users") > F.col("n")).withColumn("confidence", F.col("users") / F.col("n")).drop("n")
+    return rules.join(items.withColumnRenamed("item", "item_c"), "item_c").select(
+        "item_a", "item_b", "item_c", "users", "confidence", (F.col("confidence") * everyone / F.col("n")).alias("lift")
+    )
+
+
 # Largest symmetric similarity matrix (rows) broadcast whole by :func:`recommend_for_users`.
 RECOMMEND_BROADCAST_MAX_ROWS = 8_000_000
 

@@ -153,6 +153,13 @@ def item_binary_cosine(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def item_association_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Third items that most users who rated two items have rated too, with titles."""
+    rules = co.association_rules(_interactions(spark, base).select("user", "item").distinct())
+    named = attach(rules, _title_names(spark, base), "item_c", "item_id", ["title"])
+    return named.select("item_a", "item_b", "item_c", "title", "users", "confidence", "lift")
+
+
 def item_series(
     spark: SparkSession, base: str, score_above: float = SIMILAR_SCORE_ABOVE, support_above: int = SIMILAR_SUPPORT_ABOVE
 ) -> DataFrame:
@@ -387,6 +394,21 @@ SELECT g.genre, count(*) AS ratings, count(DISTINCT v.user_id) AS raters, count(
 FROM v JOIN g ON v.item_id = g.item_id GROUP BY g.genre
 """
 
+ITEM_ASSOCIATION_RULES_SQL = """
+WITH b AS (SELECT DISTINCT user_id AS u, item_id AS i FROM ratings WHERE item_id IS NOT NULL),
+t AS (SELECT count(DISTINCT u) AS everyone FROM b),
+n AS (SELECT i, count(*) AS n FROM b GROUP BY 1 HAVING 20 * count(*) >= (SELECT everyone FROM t)),
+f AS (SELECT * FROM b WHERE i IN (SELECT i FROM n)),
+p AS (SELECT x.i AS a, y.i AS b, count(*) AS n FROM f x JOIN f y ON x.u = y.u AND x.i < y.i GROUP BY 1, 2),
+s AS (SELECT x.i AS a, y.i AS b, z.i AS c, count(*) AS users FROM f x JOIN f y ON x.u = y.u AND x.i < y.i
+      JOIN f z ON x.u = z.u AND y.i < z.i GROUP BY 1, 2, 3 HAVING 20 * count(*) >= (SELECT everyone FROM t)),
+r AS (SELECT a, b, c, users FROM s UNION ALL SELECT a, c, b, users FROM s UNION ALL SELECT b, c, a, users FROM s),
+l AS (SELECT item_id, arg_max(coalesce(title, chr(0)), line_no) AS title FROM titles GROUP BY 1)
+SELECT r.a AS item_a, r.b AS item_b, r.c AS item_c, nullif(l.title, chr(0)) AS title, r.users,
+       r.users / p.n AS confidence, r.users / p.n * (SELECT everyone FROM t) / n.n AS lift
+FROM r JOIN p ON r.a = p.a AND r.b = p.b JOIN n ON n.i = r.c LEFT JOIN l ON l.item_id = r.c WHERE 2 * r.users > p.n
+"""
+
 ITEM_SERIES_SQL = (
     "WITH RECURSIVE m AS ("
     + ITEM_BINARY_COSINE_SQL

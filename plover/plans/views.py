@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.times import utc_day
 from plover.operators import cooccurrence as co
-from plover.operators.aggregates import top_k, value_counts
+from plover.operators.aggregates import top_k, top_k_per_group, value_counts
 from plover.operators.dictionaries import attach, dense_ids
 from plover.operators.ranking import damped_rank, restart_rank
 from plover.operators.sessions import sessionize
@@ -223,9 +223,52 @@ def article_graph_refresh(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select("src", "dst", "weight", "probability")
 
 
+def trending_articles(views: DataFrame, k: int) -> DataFrame:
+    """For every day, the ``k`` articles whose views rose most above a seventh of those in the week before.
+
+    Views are counted by article and day first, so a window holds at most one row per day, however many
+    views an article draws. Sevenfold rises are whole numbers, so ties are exact.
+    """
+    daily = views.groupBy("article_id", utc_day("viewed_at").alias("day")).agg(F.count(F.lit(1)).alias("views"))
+    week_before = Window.partitionBy("article_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    sevenfold = 7 * F.col("views") - F.coalesce(F.sum("views").over(week_before), F.lit(0))
+    rising = daily.withColumn("sevenfold", sevenfold).where("sevenfold > 0")
+    first = top_k_per_group(rising, ["day"], [F.desc("sevenfold"), F.asc("article_id")], k)
+    return first.select("day", "rank", "article_id", "views", (F.col("sevenfold") / 7).alias("rise"))
+
+
+def run_trending_articles(spark: SparkSession, input_base: str, out: str, k: int = 10) -> str:
+    """Whole job: ingest views, then write every day's rising articles to ``out/trending``.
+
+    All days are worked out from the stored views, so late rows correct the lists of their own day and of the
+    week after it, and a rerun over the same input writes the same table.
+    """
+    articles = read_table(spark, input_base, "articles")
+    valid_path, _ = run_views_ingest(read_table(spark, input_base, "article_views"), articles, f"{out}/ingest")
+    trending = attach(trending_articles(spark.read.parquet(valid_path), k), articles, "article_id", "article_id", ["headline"])
+    write_table(trending.select("day", "rank", "article_id", "headline", "views", "rise"), f"{out}/trending")
+    return f"{out}/trending"
+
+
+def trending_articles_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's ten articles that rose most above their week before, from the published table."""
+    return spark.read.parquet(run_trending_articles(spark, base, f"{dataset_folder(spark, base)}/trending"))
+
+
 # --------------------------------------------------------------------------------------------
 # Reference SQL
 
+TRENDING_ARTICLES_REFRESH_SQL = """
+WITH v AS (SELECT DISTINCT v.user_key, v.article_id, v.viewed_at, v.received_at FROM article_views v
+           WHERE v.user_key IS NOT NULL AND v.article_id IN (SELECT article_id FROM articles)),
+d AS (SELECT article_id, CAST(viewed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS views FROM v GROUP BY 1, 2),
+r AS (SELECT a.article_id, a.day, a.views, 7 * a.views - coalesce(sum(b.views), 0) AS sevenfold
+      FROM d a LEFT JOIN d b ON a.article_id = b.article_id AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY 1, 2, 3),
+k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY sevenfold DESC, article_id) AS rank FROM r WHERE sevenfold > 0)
+SELECT day, CAST(rank AS INTEGER) AS rank, article_id, headline, views, CAST(sevenfold AS DOUBLE) / 7 AS rise
+FROM k JOIN articles USING (article_id) WHERE rank <= 10
+"""
+
 ARTICLE_POPULARITY_SQL = "SELECT article_id, count(*) AS views FROM article_views GROUP BY article_id"
 
 ARTICLE_DAILY_VIEWS_SQL = """
