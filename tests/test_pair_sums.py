@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from plover.operators import cooccurrence as co
+from plover.operators.graph import link_suggestions
 
 # Made-up interactions: user 0 has every item, the others have a few, and some rows come twice.
 ROWS = [(0, item) for item in range(11)] + [(u, (u * k) % 11) for u in range(1, 9) for k in range(1, 5)] + [(1, 2), (1, 2), (3, 6)]
@@ -31,3 +32,11 @@ def test_single_pairs_are_not_shuffled(spark):
     for table in (co.binary_cosine(interactions), co.cooccurrence_scores(interactions), co.corated_cosine(interactions, "w")):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"hashpartitioning\(item_\w+#\d+L?, item_\w+#\d+L?,", plan)
+
+
+def test_linked_nodes_are_not_suggested_and_pairs_not_shuffled(spark):
+    links = spark.createDataFrame([(1, 2), (1, 3), (4, 2), (4, 3), (2, 3), (3, 2), (5, 5)], "src long, dst long")
+    found = link_suggestions(links, 10)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 4, 2), (4, 1, 1, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(item_\w+#\d+L?, item_\w+#\d+L?,", plan)
