@@ -126,6 +126,28 @@ def test_lines_with_a_changed_letter_are_repeated(spark):
     assert {r.doc_id for r in rows} == set(range(60))
 
 
+def test_unlike_lines_are_told_apart_by_their_letters(spark):
+    # Made-up lines of all letters with the same beginning, and copies of them with a few letters changed.
+    draw = random.Random(400)
+    lines = ["the same beginning " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=size)) for size in [20, 50, 100] * 7]
+    copies = [line.replace("e", "é", 1).replace("a", "", 1) for line in lines]
+    rows = spark.createDataFrame(list(enumerate(lines + copies)), "id long, line string").withColumn("letters", line_dedup.letter_counts(F.col("line")))
+    pairs = rows.toDF("a", "line_a", "letters_a").join(rows.toDF("b", "line_b", "letters_b"), F.col("a") < F.col("b"))
+    bound = line_dedup.fewest_edits(F.col("letters_a"), F.col("letters_b"))
+    found = pairs.select("a", "b", bound.alias("bound"), F.levenshtein("line_a", "line_b").alias("edits"), F.greatest(F.length("line_a"), F.length("line_b")).alias("size")).collect()
+    assert all(r.bound <= r.edits for r in found)
+    unlike = [r for r in found if r.edits > r.size / 10]
+    assert sum(r.bound > r.size / 10 for r in unlike) > 0.9 * len(unlike)
+
+
+def test_near_copies_are_found_among_lines_of_the_same_words(spark):
+    # Equal letters, so every pair has to be compared, and there are more pairs than lines.
+    words = [word for word in prose(500, 300).split() if len(word) == 8][:12]
+    lines = [" ".join(words[i:] + words[:i]) for i in range(12)]
+    rows = line_dedup.deduplicate_lines(documents(spark, [*lines, lines[3] + "s", "z" + lines[7]])).collect()
+    assert {r.doc_id for r in rows} == set(range(12))
+
+
 def test_long_lines_are_recognised_after_an_insertion(spark):
     sentences = [prose(200 + i, 12).capitalize() + "." for i in range(60)]
     plain = prose(300, 800)
