@@ -46,31 +46,45 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def search_tree(ids, points, nodes, boxes, query_ids, queries, marks, k: int) -> Iterator[tuple[int, int, int]]:
-    """``query, id, score`` of each query's ``k`` best rows that reach its mark, best box first."""
+    """Up to ``k`` results ``(query id, row id, score)`` of each query, none with a score below its mark.
+
+    All queries walk the tree together: a box is opened for those that it can still give a result, and the rows
+    of a leaf are multiplied with all of these at once.
+    """
     lows, highs = np.split(boxes, 2, axis=1)
     bounds = np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T
-    for own, query, bound, mark in zip(query_ids, queries, bounds, marks):
-        best: list[tuple[int, int]] = []  # heap of (score, -id): the worst result first
-        waiting = [(-bound[0], 0)]
-        while waiting and -waiting[0][0] >= mark:
-            first, end, child = nodes[heapq.heappop(waiting)[1]]
-            if child:
-                for c in (child, child + 1):
-                    if bound[c] >= mark:
-                        heapq.heappush(waiting, (-bound[c], c))
+    promise = bounds.max(axis=0)
+    marks = marks.copy()
+    best: list[list[tuple[int, int]]] = [[] for _ in query_ids]  # heaps of (score, -id): the worst result first
+    waiting = [(-promise[0], 0)]
+    while waiting:
+        node = heapq.heappop(waiting)[1]
+        asking = np.flatnonzero(bounds[:, node] >= marks)
+        if not len(asking):
+            continue
+        first, end, child = nodes[node]
+        if child:
+            for c in (child, child + 1):
+                heapq.heappush(waiting, (-promise[c], c))
+            continue
+        scores = queries[asking] @ points[first:end].T
+        least = marks[asking]
+        if end - first > k + 1:  # one more than k, since a query's own row doesn't count
+            least = np.maximum(least, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
+        for row, at in zip(*np.nonzero(scores >= least[:, None])):
+            query = asking[row]
+            found = (int(scores[row, at]), -int(ids[first + at]))
+            if -found[1] == query_ids[query]:
                 continue
-            scores = points[first:end] @ query
-            for at in np.flatnonzero(scores >= mark):
-                found = (int(scores[at]), -int(ids[first + at]))
-                if -found[1] == own:
-                    continue
-                if len(best) < k:
-                    heapq.heappush(best, found)
-                elif found > best[0]:
-                    heapq.heapreplace(best, found)
-                if len(best) == k:
-                    mark = max(mark, best[0][0])
-        yield from ((int(own), -negative, score) for score, negative in best)
+            heap = best[query]
+            if len(heap) < k:
+                heapq.heappush(heap, found)
+            elif found > heap[0]:
+                heapq.heapreplace(heap, found)
+            if len(heap) == k:
+                marks[query] = max(marks[query], heap[0][0])
+    for own, heap in zip(query_ids, best):
+        yield from ((int(own), -negative, score) for score, negative in heap)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -119,7 +133,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         own = F.col("block") % shards
         at = F.array(own) if home else F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != own)
         sent = packed.withColumn("shard", F.explode(at)).withColumnRenamed("size", "width")
-        pairs = sent.join(trees, (F.col("width") == trees["size"]) & (sent["shard"] == trees["shard"])).drop(sent["shard"]).drop("width")
+        # Spark estimates neither the copies of the queries nor trees that are compressed on disk, and would
+        # broadcast them through the driver however large they are. A merge join moves each to its shard only.
+        pairs = sent.hint("merge").join(trees, (F.col("width") == trees["size"]) & (sent["shard"] == trees["shard"])).drop(sent["shard"]).drop("width")
         return pairs.mapInPandas(search, "query_id long, vec_id long, score long")
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -198,6 +198,22 @@ def test_nearest_vectors_equal_brute_force(spark, whole):
     assert {(r.query_id, r.rank, r.vec_id) for r in got.collect()} == want
 
 
+def test_queries_and_trees_of_several_shards_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_topk, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vector_topk, "QUERY_ROWS", 3)
+    table = vector_topk.scaled_vectors(vectors(spark, 300))
+    points = {r.id: np.array(r.vector) for r in table.collect()}
+    got = vector_topk.nearest(table, table.where("id % 50 = 0"), 5)
+    want = set()
+    for q in range(0, 301, 50):
+        ranked = sorted((-int(v @ points[q]), i) for i, v in points.items() if i != q and len(v) == len(points[q]))
+        want |= {(q, n + 1, i, -score) for n, (score, i) in enumerate(ranked[:5])}
+    assert {tuple(r) for r in got.collect()} == want
+    final_plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    joins = [line for line in final_plan.splitlines() if "Join" in line and "shard" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>é</p>" * 50, "<p>é</p>" * 50, None, "", "short", "short", "x" * 17_000_000]
     pages = spark.createDataFrame([(i, f"http://a.example/ {i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
