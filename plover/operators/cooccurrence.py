@@ -305,13 +305,25 @@ def out_weights(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.sum("weight").cast("bigint").alias("out_weight"))
 
 
-def transition_probabilities(edges: DataFrame) -> DataFrame:
+def out_weights_of_users(interactions: DataFrame) -> DataFrame:
+    """:func:`out_weights` of the co-occurrence edges of ``interactions``, without forming a pair.
+
+    A user adds ``c(u, a)`` times the rows that the user has for other items.
+    """
+    counts = user_item_counts(interactions)
+    others = counts.groupBy("user").agg(F.sum("c").alias("all")).join(counts, "user").withColumn("w", F.col("c") * (F.col("all") - F.col("c")))
+    return others.groupBy(F.col("item").alias("src")).agg(F.sum("w").cast("bigint").alias("out_weight")).where("out_weight > 0")
+
+
+def transition_probabilities(edges: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """``float32(weight) / float32(out_weight(src))`` per edge, as float32.
 
+    ``weights`` are the out-weights of ``edges``. Without them ``edges`` is read twice, so it should be stored.
+
     The out-weights have one row per vertex; joining them (broadcast at runtime when small) keeps
     a vertex with many edges from landing in a single window partition.
     """
-    joined = edges.join(out_weights(edges), "src")
+    joined = edges.join(out_weights(edges) if weights is None else weights, "src")
     return joined.select("src", "dst", "weight", float32_ratio(F.col("weight"), F.col("out_weight")).alias("probability"))
 
 

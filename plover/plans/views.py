@@ -128,9 +128,8 @@ def article_out_weights(spark: SparkSession, base: str) -> DataFrame:
 
 def article_transition_probabilities(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
     """Row-normalised co-occurrence graph as float32; optionally the first ``limit`` edges."""
-    probs = co.transition_probabilities(co.cooccurrence_edges(_supports(spark, base))).select(
-        "src", "dst", "probability"
-    )
+    edges, weights = co.cooccurrence_edges(_supports(spark, base)), co.out_weights_of_users(_interactions(spark, base))
+    probs = co.transition_probabilities(edges, weights).select("src", "dst", "probability")
     return probs.orderBy("src", "dst").limit(limit) if limit else probs
 
 

@@ -40,3 +40,13 @@ def test_linked_nodes_are_not_suggested_and_pairs_not_shuffled(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 4, 2), (4, 1, 1, 2)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(item_\w+#\d+L?, item_\w+#\d+L?,", plan)
+
+
+def test_out_weights_need_no_pairs(spark):
+    # User 3 has one item only, so item 9 has no edge; rows without a user or an item count for nobody.
+    rows = [(1, 5), (1, 5), (1, 6), (1, 7), (2, 6), (2, 7), (2, 7), (3, 9), (3, 9), (None, 5), (2, None)]
+    views = co.interactions_of(spark.createDataFrame(rows, "u long, i long"), "u", "i")
+    edges = co.cooccurrence_edges(co.cooccurrence_scores(views).select("item_a", "item_b", "support"))
+    weights = co.out_weights_of_users(views)
+    assert {tuple(r) for r in weights.collect()} == {tuple(r) for r in co.out_weights(edges).collect()} == {(5, 4), (6, 5), (7, 5)}
+    assert sorted(co.transition_probabilities(edges, weights).collect()) == sorted(co.transition_probabilities(edges).collect())
